@@ -206,3 +206,30 @@ def legacy_delimited_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_users_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, USERS_TABLE_SCHEMA)
+
+
+def follower_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from langpulse.operators.graph import connected_components, vertices_and_links
+
+    vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
+    return connected_components(vertices, links)
+
+
+def follower_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from langpulse.operators.graph import pagerank, vertices_and_links
+
+    vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
+    return pagerank(vertices, links)
+
+
+def suspicious_profile_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold suspicion scores for every latest profile; saves the full model."""
+    from langpulse.operators.model import score_profiles
+
+    model_path = run_dir(spark, "suspicious_profile_model") + "/model"
+    return score_profiles(_latest_scan(spark, tables_dir), model_path)
+
+
+def profile_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable profile lines with their 22 nested fields."""
+    return profile_scan(spark, tables_dir)
