@@ -62,32 +62,34 @@ def scan_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]], root: str
     names = [n for n, _ in fields]
     schema = ", ".join(f"`{n}` STRING" for n in names) + ", _corrupt STRING"
     text = F.col(line)
+    lowered = F.array(*[F.lit(n.lower()) for n in names])
+    exact_names = F.array(*[F.lit(n) for n in names])
     parsed = lines.select(
         F.col(line_id).alias("line_id"),
         text.alias("line"),
         wrapper_line(text, root).alias("_wrapper"),
         F.from_xml(text, schema, _XML_OPTIONS).alias("_x"),
-        F.regexp_extract_all(text, F.lit(f"({_ATTR})"), 1).alias("_attrs"),
-    ).withColumn("_names", F.transform("_attrs", lambda a: F.regexp_extract(a, rf"^({_NAME})", 1)))
+        F.regexp_extract_all(text, F.lit(f"({_NAME})" + _ATTR[len(_NAME):]), 1).alias("_names"),
+    ).withColumn(
+        "_variant",
+        F.exists("_names", lambda n: F.array_contains(lowered, F.lower(n)) & ~F.array_contains(exact_names, n)),
+    )
 
     def exact(name: str) -> Column:
-        present = F.array_contains(F.col("_names"), name)
-        variant = F.exists(F.col("_names"), lambda n: (F.lower(n) == name.lower()) & (n != name))
-        return F.when(~present, F.lit(None).cast("string")).when(
-            variant, _exact_value(F.col("line"), name)
-        ).otherwise(F.col(f"_x.`{name}`"))
-
-    typed = []
-    for n, t in fields:
-        raw = exact(n)
-        typed.append((to_integer(raw, t) if isinstance(t, T.LongType) else raw).alias(n))
+        # Without a case variant on the line, Spark's value is the exact attribute's.
+        slow = F.when(F.array_contains(F.col("_names"), name), _exact_value(F.col("line"), name))
+        return F.when(F.col("_variant"), slow).otherwise(F.col(f"_x.`{name}`"))
+
     readable = (
         ~F.col("_wrapper")
         & F.col("_x").isNotNull()
         & F.col("_x._corrupt").isNull()
         & _row_shape(F.col("line"))
     )
-    out = parsed.select("line_id", "line", "_wrapper", readable.alias("_readable"), *typed)
+    raw = parsed.select("line_id", "line", "_wrapper", readable.alias("_readable"),
+                        *[exact(n).alias(n) for n in names])
+    typed = [to_integer(F.col(n), t).alias(n) if isinstance(t, T.LongType) else F.col(n) for n, t in fields]
+    out = raw.select("line_id", "line", "_wrapper", "_readable", *typed)
     kind = (
         F.when(F.col("_wrapper"), "wrapper")
         .when(F.col("_readable") & F.col("Id").isNotNull(), "row")
