@@ -146,6 +146,7 @@ USERS_TABLE_SCHEMA = T.StructType(
 def define_users_table(spark: SparkSession, folder: str, name: str = "users") -> None:
     """Drop any earlier definition of the table (never its files) and define it over ``folder``."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USERS_TABLE_SCHEMA.fields)
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING csv "
