@@ -14,6 +14,7 @@ from langpulse.session import run_dir
 from langpulse.sinks.topics import publish, read_published
 from langpulse.sources import xml_dump as X
 from langpulse.sources.tables import read_table
+from langpulse.streaming.dump_ingest import dump_outputs
 
 LEGACY_LAST_LINES = 100_000  # lines the older producer took from the end of each dump
 
@@ -90,10 +91,30 @@ def _publish_and_read(spark: SparkSession, job: str, messages: DataFrame, reject
     )
 
 
+def publish_dumps(post_lines: DataFrame, user_lines: DataFrame, out: str) -> None:
+    """One pass over each dump: messages land in ``out/topics/topic=<name>``, rejects in ``out/rejects``.
+
+    Every non-wrapper line is parsed once and becomes either a message or a
+    reject, so both outputs come from one partitioned write.
+    """
+    outputs = dump_outputs(post_lines, user_lines).select(
+        F.when(F.col("kind") == "row", "topics").otherwise("rejects").alias("output"),
+        "topic", "line_id",
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("timestamp"),
+        "source", "line",
+    )
+    outputs.write.mode("overwrite").partitionBy("output", "topic").parquet(out)
+
+
 def dump_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes both dumps as topic messages; returns the published messages."""
-    messages, rejects = dump_messages(spark, tables_dir)
-    return _publish_and_read(spark, "dump_to_topics", messages, rejects)
+    out = run_dir(spark, "dump_to_topics")
+    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out)
+    return spark.read.parquet(f"{out}/output=topics").select(
+        "topic", "line_id", F.col("value").cast("string").alias("value")
+    )
 
 
 def legacy_dump_messages(spark: SparkSession, tables_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +77,6 @@ def _latest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OP.latest_per_id(profile_scan(spark, tables_dir))
 
 
-def _latest_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return OP.flatten_repos(_latest_scan(spark, tables_dir)).join(
-        _latest_scan(spark, tables_dir).select(F.col("line_no"), F.col("location").alias("_location")), "line_no"
-    )
-
-
 def language_commit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits per repository language per month, over each developer's latest profile."""
     latest = _latest_scan(spark, tables_dir)
@@ -131,10 +126,12 @@ def profile_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the three flat tables as CSV; returns the flattened users."""
     lines = read_table(spark, tables_dir, "profile_dump")
     out = run_dir(spark, "profile_csv_export")
-    SP.profile_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    profiles = SP.profile_json_scan(lines)
+    parsed = SP.parse_profiles(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed.filter(~F.col("readable")).select("line_no", "line").write.mode("overwrite").parquet(f"{out}/rejects")
+    profiles = parsed.filter("readable").select("line_no", *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS])
     export_tables(profiles, f"{out}/csv")
-    return OP.flatten_users(profiles)
+    parsed.unpersist()
+    return OP.flatten_users(SP.profile_json_scan(lines))
 
 
 USERS_TABLE_SCHEMA = T.StructType(
