@@ -25,7 +25,8 @@ def parse_profiles(lines: DataFrame, line_no: str = "line_no", line: str = "line
     readable = F.when(F.col("p").isNull(), False).when(
         F.col("p._corrupt").isNull(), True
     ).otherwise(F.json_object_keys(F.col("line")).isNotNull())
-    return parsed.withColumn("readable", readable)
+    # One-row generator: filters on readable run after the single parse.
+    return parsed.select(F.inline(F.array(F.struct("line_no", "line", "p", readable.alias("readable")))))
 
 
 def profile_json_scan(lines: DataFrame) -> DataFrame:

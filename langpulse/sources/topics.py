@@ -55,11 +55,15 @@ def preview(records: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _typed(records: DataFrame, fields) -> DataFrame:
+    """Each message parsed once. The typed fields come out of a one-row
+    generator, so that filters on them (a join's NOT NULL on the key, for
+    instance) run after the parse rather than being pushed below it, where
+    each condition would parse the message again."""
     parsed = json_object_map(F.col("value").cast("string"))
     cols: list[Column] = [typed_field(F.col("_fields"), n, t) for n, t in fields]
     return records.select(
         "partition", "offset", F.col("timestamp").alias("record_ts"), parsed.alias("_fields")
-    ).select("partition", "offset", "record_ts", *cols)
+    ).select("partition", "offset", "record_ts", F.inline(F.array(F.struct(*cols))))
 
 
 def typed_question_stream(records: DataFrame) -> DataFrame:

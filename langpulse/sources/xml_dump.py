@@ -86,8 +86,11 @@ def scan_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]], root: str
         & F.col("_x._corrupt").isNull()
         & _row_shape(F.col("line"))
     )
-    raw = parsed.select("line_id", "line", "_wrapper", readable.alias("_readable"),
-                        *[exact(n).alias(n) for n in names])
+    # The fields leave through a one-row generator: filters on the kind of a
+    # line then run after the single parse instead of being pushed below it.
+    raw = parsed.select(F.inline(F.array(F.struct(
+        "line_id", "line", "_wrapper", readable.alias("_readable"), *[exact(n).alias(n) for n in names]
+    ))))
     typed = [to_integer(F.col(n), t).alias(n) if isinstance(t, T.LongType) else F.col(n) for n, t in fields]
     out = raw.select("line_id", "line", "_wrapper", "_readable", *typed)
     kind = (
