@@ -1,0 +1 @@
+"""Spark jobs that follow programming-language trends across developer-community data."""

@@ -290,3 +290,17 @@ def test_delimited_users_reads_by_position(spark, tables_dir):
     df = J.legacy_delimited_users(spark, tables_dir)
     assert len(df.columns) == 22 and "followings" in df.columns
     assert df.filter(F.col("updated_at") == "UpdatedAt").count() >= 1
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT u.login, count(*) AS n FROM users u JOIN repos r ON r.owner_id = u.id GROUP BY u.login",
+    "SELECT id, row_number() OVER (PARTITION BY location ORDER BY id) AS k FROM users",
+    "SELECT language, fork, count(*) AS n FROM repos GROUP BY ROLLUP (language, fork)",
+    "SELECT id FROM users UNION SELECT owner_id AS id FROM repos",
+])
+def test_sql_records_run_any_query(spark, data_root, sql):
+    import json
+
+    W.sql_records(spark, os.path.join(data_root, "sf0.01"))
+    records = [json.loads(r.record) for r in W.run_sql(spark, sql).collect()]
+    assert len(records) == spark.sql(sql).count() and records
