@@ -161,7 +161,7 @@ def profile_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM users LIMIT 10")
 
 
-HIVE_USERS_COLUMNS = [
+DELIMITED_USERS_COLUMNS = [
     ("hirable", "boolean"), ("public_repos", "bigint"), ("is_suspicious", "boolean"), ("updated_at", "string"),
     ("id", "bigint"), ("blog", "string"), ("followers", "bigint"), ("location", "string"),
     ("follower_list", "int"), ("type", "string"), ("commit_list", "int"), ("bio", "string"),
@@ -171,7 +171,7 @@ HIVE_USERS_COLUMNS = [
 ]  # the delimited table's declared columns, in order
 
 
-def _hive_value(text, kind: str):
+def _delimited_value(text, kind: str):
     null = text.isNull() | (text == F.lit("\\N"))
     if kind == "string":
         v = text
@@ -191,8 +191,8 @@ def read_delimited_users(spark: SparkSession, folder: str) -> DataFrame:
     values that do not fit a column's type are NULL; short rows are padded.
     """
     parts = spark.read.text(folder).select(F.split(F.col("value"), ",", -1).alias("f"))
-    return parts.select(*[_hive_value(F.get(F.col("f"), i), kind).alias(name)
-                          for i, (name, kind) in enumerate(HIVE_USERS_COLUMNS)])
+    return parts.select(*[_delimited_value(F.get(F.col("f"), i), kind).alias(name)
+                          for i, (name, kind) in enumerate(DELIMITED_USERS_COLUMNS)])
 
 
 def legacy_delimited_users(spark: SparkSession, tables_dir: str) -> DataFrame:
