@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,10 +69,9 @@ def profile_features(profiles: DataFrame) -> DataFrame:
 
 def _pipeline(feature_cols: list[str]) -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=feature_cols, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01,
-                           elasticNetParam=0.0),
+        VectorAssembler(inputCols=feature_cols, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01,
+                           elasticNetParam=0.0, standardization=True),
     ])
 
 
