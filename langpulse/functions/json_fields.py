@@ -39,8 +39,3 @@ def typed_field(fields: Column, name: str, data_type: T.DataType) -> Column:
 def encode_json(*cols: Column | str) -> Column:
     """One JSON object of the given columns; NULL fields are left out."""
     return F.to_json(F.struct(*cols))
-
-
-def encode_json_with_nulls(*cols: Column | str) -> Column:
-    """One JSON object of the given columns, writing NULL as null."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -12,7 +12,3 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 def to_integer(text: Column, data_type: T.DataType = T.LongType()) -> Column:
     """Integer value of text that is exactly an integer in range, else NULL."""
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(data_type))
-
-
-def as_text(text: Column) -> Column:
-    return text.cast(T.StringType())

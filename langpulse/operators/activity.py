@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langpulse.functions.tags import explode_tags
-from langpulse.schemas import ACTIVITY_COLUMNS
 
 DAY_US = 86_400 * 1_000_000
 
@@ -140,5 +139,3 @@ def country_summary(act: DataFrame, k: int = 3) -> DataFrame:
         F.coalesce(F.col("languages"), F.array().cast("array<string>")).alias("languages"),
     )
 
-
-ACTIVITY_FIELDS = ACTIVITY_COLUMNS

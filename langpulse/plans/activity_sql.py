@@ -96,8 +96,6 @@ p AS (SELECT "partition", "offset", unnest(generate_series(1, len(string_split(T
              string_split(Tags, '|') AS parts FROM q WHERE Tags IS NOT NULL)
 SELECT "partition", "offset", CAST(position AS INTEGER) AS position, parts[position] AS Tag FROM p WHERE parts[position] <> ''"""
 
-ACTIVITY_ENCODE_SQL = None  # messages are compared after parsing; see activity_parse
-
 ACTIVITY_PARSE_SQL = ACTIVITY_JOIN_SQL
 
 TOPIC_READ_EARLIEST_SQL = """SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langpulse.functions.tags import distinct_tags, explode_tags
+from langpulse.functions.tags import distinct_tags
 from langpulse.operators import activity as A
 from langpulse.operators import posts as P
 from langpulse.operators.ordinals import attach_from_end, take_last
@@ -71,17 +71,6 @@ def side_location_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_from_end(users, "line_id", locations, "line_no", "location", "Location")
 
 
-def dump_messages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Messages for the Users, Question and Post topics, and the rejected lines."""
-    posts = posts_scan(spark, tables_dir)
-    users = users_scan(spark, tables_dir)
-    messages = P.post_messages(X.rows_of(posts, POST_FIELDS)).unionByName(
-        P.user_messages(X.rows_of(users, USER_FIELDS))
-    )
-    rejects = X.rejects_of(posts, "posts").unionByName(X.rejects_of(users, "users"))
-    return messages, rejects
-
-
 def _publish_and_read(spark: SparkSession, job: str, messages: DataFrame, rejects: DataFrame) -> DataFrame:
     out = run_dir(spark, job)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")

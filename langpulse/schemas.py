@@ -156,7 +156,6 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields]
-PROFILE_LIST_COLUMNS = ("follower_list", "commit_list", "following_list", "repo_list")
 
 # One HTTP log event as the relay receives it.
 LOG_EVENT_SCHEMA = T.ArrayType(
@@ -169,10 +168,6 @@ LOG_EVENT_SCHEMA = T.ArrayType(
 )
 
 
-def struct_of(fields: list[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
 def export_name(field: str) -> str:
     """CSV header name of a profile field: CamelCase, 'id' written 'ID'.
 

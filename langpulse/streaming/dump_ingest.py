@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from langpulse.operators import posts as P
-from langpulse.schemas import POST_FIELDS, USER_FIELDS
 from langpulse.sources import xml_dump as X
 from langpulse.streaming.common import with_trigger
 

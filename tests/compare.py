@@ -10,9 +10,6 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = None
-
-
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
