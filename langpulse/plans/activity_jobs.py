@@ -123,3 +123,24 @@ def approx_view_quantiles_by_tag(spark: SparkSession, tables_dir: str) -> DataFr
     occ = explode_tags(q, "Tags", "Tag")
     out = quantiles_per_group(occ, "Tag", "ViewCount", {"p50": 0.5, "p90": 0.9})
     return out.select("Tag", F.col("questions").cast("bigint"), F.col("p50").cast("int"), F.col("p90").cast("int"))
+
+
+WEEK_ORIGIN = "2024-01-01 00:00:00"  # a Monday; weeks repeat every 7 days before and after
+
+
+def weekly_location_tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag pieces of the joined activity per week of question record time and user location.
+
+    Weeks are 7-day windows aligned to Monday 2024-01-01. Shows where a
+    language rises first; the NULL location is a group of its own.
+    """
+    joined = A.interval_join(users_stream(spark, tables_dir), questions_stream(spark, tables_dir))
+    origin = F.unix_micros(F.lit(WEEK_ORIGIN).cast("timestamp"))
+    week = F.floor((F.unix_micros("q_record_ts") - origin) / F.lit(7 * A.DAY_US))
+    rows = joined.select(
+        F.timestamp_micros(origin + week * F.lit(7 * A.DAY_US)).alias("week_start"),
+        F.col("u_Location").alias("USERLOCATION"), F.col("q_Tags").alias("QUESTIONTAGS"),
+    )
+    return explode_tags(rows, "QUESTIONTAGS", "Tag").groupBy("week_start", "USERLOCATION", "Tag").agg(
+        F.count("*").alias("mentions")
+    )

@@ -106,3 +106,13 @@ FROM question_records ORDER BY "offset", "partition" LIMIT 10"""
 
 TYPED_QUESTION_SQL = TYPED_QUESTION_STREAM_SQL
 TYPED_USER_SQL = TYPED_USER_STREAM_SQL
+
+WEEKLY_LOCATION_TAG_TREND_SQL = f"""WITH u AS ({TYPED_USER_STREAM_SQL}),
+q AS ({TYPED_QUESTION_STREAM_SQL}),
+pairs AS (
+  SELECT u.Location AS USERLOCATION, q.Tags, CAST(q.record_ts AS TIMESTAMP) AS ts
+  FROM u JOIN q ON u.Id = q.OwnerUserId
+   AND q.record_ts BETWEEN u.record_ts - INTERVAL 7 DAY AND u.record_ts + INTERVAL 7 DAY),
+t AS (SELECT USERLOCATION, ts, unnest(string_split(Tags, '|')) AS Tag FROM pairs WHERE Tags IS NOT NULL)
+SELECT time_bucket(INTERVAL '7 days', ts, TIMESTAMP '2024-01-01') AS week_start, USERLOCATION, Tag, count(*) AS mentions
+FROM t WHERE Tag <> '' GROUP BY 1, 2, 3"""

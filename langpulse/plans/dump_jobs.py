@@ -133,11 +133,13 @@ def dump_tag_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole Q&A flow in batch: parse, route, join questions to owners, count tags.
 
     All messages of one run are published within one week, so the time bound
-    holds for every pair and the join is on the owner id alone. Users keep the
-    Location attribute exactly as written ("" included), which the user
-    message would drop, so the join reads the routed rows rather than the
-    encoded messages.
+    holds for every pair and the join is on the owner id alone. The messages
+    and rejects are published first. Users keep the Location attribute
+    exactly as written ("" included), which the user message drops, so the
+    join reads the routed rows rather than the encoded messages.
     """
+    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"),
+                  run_dir(spark, "dump_tag_location_counts"))
     posts = P.route_posts(xml_posts_scan(spark, tables_dir))
     questions = posts.filter(F.col("topic") == P.QUESTION_TOPIC)
     users = xml_users_scan(spark, tables_dir)
@@ -179,3 +181,39 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  F.element_at("tags", j).alias("tag_b"))),
     ))).alias("pair"))
     return pairs.groupBy("pair.tag_a", "pair.tag_b").agg(F.count("*").alias("questions"))
+
+
+def _latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post of the dump once per Id: the row with the largest line_id."""
+    posts = xml_posts_scan(spark, tables_dir)
+    return posts.groupBy("Id").agg(
+        F.max_by(F.struct("PostTypeId", "AcceptedAnswerId", "CreationDate", "Tags"), "line_id").alias("p")
+    ).select("Id", "p.*")
+
+
+def answer_latency_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast questions get their accepted answer, per tag and creation year.
+
+    A question (type 1) with an AcceptedAnswerId is matched to the post with
+    that Id; the latency is the answer's creation time minus the question's,
+    in hours. Per (year, Tag): answered questions, mean hours and an
+    approximate median. Questions whose answer is missing or whose dates do
+    not parse are left out.
+    """
+    latest = _latest_posts(spark, tables_dir)
+    ts = F.try_to_timestamp(F.col("CreationDate"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
+    questions = latest.filter((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull()).select(
+        "AcceptedAnswerId", "Tags", F.substring("CreationDate", 1, 4).alias("year"), ts.alias("asked")
+    )
+    answers = latest.select(F.col("Id").alias("AcceptedAnswerId"), ts.alias("answered"))
+    joined = questions.join(answers, "AcceptedAnswerId").filter(
+        F.col("asked").isNotNull() & F.col("answered").isNotNull()
+    ).select(
+        "year", F.explode(distinct_tags(F.col("Tags"))).alias("Tag"),
+        ((F.unix_micros("answered") - F.unix_micros("asked")) / F.lit(3_600_000_000.0)).alias("hours"),
+    )
+    return joined.groupBy("year", "Tag").agg(
+        F.count("*").alias("answered"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile_approx("hours", 0.5, 10_000).alias("median_hours"),
+    )

@@ -231,3 +231,21 @@ def suspicious_profile_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable profile lines with their 22 nested fields."""
     return profile_scan(spark, tables_dir)
+
+
+def repo_language_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each language among repositories created in a year.
+
+    Repos are those of each developer's latest profile, once per id (the row
+    from the largest line_no), with a language and a creation date. share is
+    repos / all such repos of that year.
+    """
+    repos = OP.flatten_repos(_latest_scan(spark, tables_dir)).filter(F.col("id").isNotNull()).select(
+        "id", "language", "created_at", "line_no"
+    )
+    unique = OP.latest_by_key(repos, "id", "line_no").filter(
+        F.col("language").isNotNull() & F.col("created_at").isNotNull()
+    )
+    counts = unique.groupBy(F.substring("created_at", 1, 4).alias("year"), "language").agg(F.count("*").alias("repos"))
+    totals = counts.groupBy("year").agg(F.sum("repos").alias("_total"))
+    return counts.join(totals, "year").select("year", "language", "repos", (F.col("repos") / F.col("_total")).alias("share"))

@@ -117,3 +117,8 @@ WHERE rank <= 3"""
 
 SQL_RECORDS_SQL = f"""SELECT to_json(struct_pack(language := language, n := n)) AS record FROM (
   SELECT language, count(*) AS n FROM ({FLATTEN_REPOS_SQL}) GROUP BY language)"""
+
+REPO_LANGUAGE_SHARE_BY_YEAR_SQL = f"""WITH {_LATEST_REPOS},
+y AS (SELECT substr(created_at, 1, 4) AS year, language, count(*) AS repos FROM unique_repos
+      WHERE language IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2)
+SELECT year, language, repos, repos / sum(repos) OVER (PARTITION BY year) AS share FROM y"""

@@ -186,3 +186,36 @@ def test_legacy_dump_messages(spark, tables_dir):
         loc = locs[i] if i < len(locs) else None
         m = got[("Users", u["line_id"])]
         assert m.get("Location") == (loc or None)
+
+
+def test_answer_latency_by_tag(spark, tables_dir):
+    import datetime as dt
+    import math
+
+    latest = {}
+    for p in brute.posts(tables_dir)[0]:
+        if p["Id"] not in latest or p["line_id"] > latest[p["Id"]]["line_id"]:
+            latest[p["Id"]] = p
+
+    def ts(s):
+        try:
+            return dt.datetime.strptime(s, "%Y-%m-%dT%H:%M:%S.%f") if s and len(s) == 23 else None
+        except ValueError:
+            return None
+
+    hours = {}
+    for q in latest.values():
+        a = latest.get(q["AcceptedAnswerId"]) if q["PostTypeId"] == 1 else None
+        if a is None or ts(q["CreationDate"]) is None or ts(a["CreationDate"]) is None:
+            continue
+        h = (ts(a["CreationDate"]) - ts(q["CreationDate"])).total_seconds() / 3600
+        for t in set(brute.tags_of(q["Tags"])):
+            hours.setdefault((q["CreationDate"][:4], t), []).append(h)
+    got = {(r.year, r.Tag): r for r in J.answer_latency_by_tag(spark, tables_dir).collect()}
+    assert set(got) == set(hours)
+    for k, hs in hours.items():
+        hs.sort()
+        r = got[k]
+        assert r.answered == len(hs) and abs(r.mean_hours - sum(hs) / len(hs)) < 1e-6
+        rank = min(abs(i + 1 - math.ceil(0.5 * len(hs))) for i, v in enumerate(hs) if abs(v - r.median_hours) < 1e-9)
+        assert rank <= max(1, 0.01 * len(hs))

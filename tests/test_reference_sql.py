@@ -3,6 +3,8 @@
 import pytest
 
 from compare import assert_same, duck
+from langpulse.plans import activity_jobs as A
+from langpulse.plans import activity_sql as AS
 from langpulse.plans import dump_jobs as D
 from langpulse.plans import map_jobs as M
 from langpulse.plans import map_sql as MS
@@ -34,6 +36,8 @@ CHECKS = [
     (S.log_relay_ingest, X.LOG_RELAY_INGEST_SQL),
     (S.log_archive_files, X.LOG_ARCHIVE_FILES_SQL),
     (S.weekly_tag_trend, X.WEEKLY_TAG_TREND_SQL),
+    (P.repo_language_share_by_year, PS.REPO_LANGUAGE_SHARE_BY_YEAR_SQL),
+    (A.weekly_location_tag_trend, AS.WEEKLY_LOCATION_TAG_TREND_SQL),
 ]
 
 
