@@ -180,15 +180,18 @@ def _delimited_value(text, kind: str):
     elif kind == "array<string>":
         v = F.array(text)
     else:
-        v = F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast(kind))
+        # an integer column takes the digits before a decimal point, so 1.5 reads as 1
+        v = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), F.split(text, r"\.").getItem(0).try_cast(kind))
     return F.when(null, F.lit(None).cast(kind)).otherwise(v)
 
 
 def read_delimited_users(spark: SparkSession, folder: str) -> DataFrame:
     """The users CSV as a plain comma-delimited table reads it: split by position.
 
-    Quotes are not understood, the header is a row, 'null' stays text, and
-    values that do not fit a column's type are NULL; short rows are padded.
+    Quotes are not understood, the header is a row, 'null' stays text while
+    \\N is NULL, integers drop a decimal part, booleans take only true or
+    false, other values that do not fit a column's type are NULL, and short
+    rows are padded with NULL.
     """
     parts = spark.read.text(folder).select(F.split(F.col("value"), ",", -1).alias("f"))
     return parts.select(*[_delimited_value(F.get(F.col("f"), i), kind).alias(name)

@@ -304,3 +304,17 @@ def test_sql_records_run_any_query(spark, data_root, sql):
     W.sql_records(spark, os.path.join(data_root, "sf0.01"))
     records = [json.loads(r.record) for r in W.run_sql(spark, sql).collect()]
     assert len(records) == spark.sql(sql).count() and records
+
+
+def test_delimited_reader_edge_values(spark, tmp_path):
+    folder = tmp_path / "users"
+    folder.mkdir()
+    # made-up delimited rows: text null and \N, id lists and decimals in integer columns, a short row
+    rows = ["true,5,1,null,\\N,b,3,loc,;5;6,User,1.5",
+            "x,y"]
+    (folder / "part-0.csv").write_text("\n".join(rows) + "\n")
+    got = J.read_delimited_users(spark, str(folder)).collect()
+    a, b = got
+    assert (a.hirable, a.public_repos, a.is_suspicious, a.updated_at, a.id) == (True, 5, None, "null", None)
+    assert (a.follower_list, a.commit_list) == (None, 1)
+    assert (b.hirable, b.public_repos, b.blog) == (None, None, None)
