@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from langpulse.functions.tags import explode_tags
+from langpulse.functions.tags import explode_tags, split_tags
+from langpulse.session import ensure_checkpoint_dir
 
 DAY_US = 86_400 * 1_000_000
 
@@ -119,15 +120,26 @@ def top_tags_per_location(tag_counts: DataFrame, k: int = 5) -> DataFrame:
 def country_summary(act: DataFrame, k: int = 3) -> DataFrame:
     """Per country (the exact location text): distinct developers and top k tags.
 
-    Distinct users are counted by a two-level aggregation that Spark spreads
-    over (country, user), so a large country is not one task. The top tags
-    come from the aggregated tag counts.
+    Both results come from one pre-aggregated table at the grain (country,
+    user, tag), tag NULL for a question without tags. It is written once to
+    the shared checkpoint folder, so the join behind the activity runs once
+    rather than once per branch. A large country is spread over its
+    (user, tag) groups; the top tags come from the aggregated counts.
     """
-    located = act.filter(F.col("USERLOCATION").isNotNull())
-    developers = located.groupBy(F.col("USERLOCATION").alias("country")).agg(
-        F.countDistinct("USERID").alias("developers")
+    pieces = F.filter(split_tags(F.col("QUESTIONTAGS")), lambda t: t != "")
+    grain = (
+        act.filter(F.col("USERLOCATION").isNotNull())
+        .select(F.col("USERLOCATION").alias("country"), "USERID", F.explode_outer(pieces).alias("Tag"))
+        .groupBy("country", "USERID", "Tag")
+        .agg(F.count("Tag").alias("n"))
     )
-    top = top_tags_per_location(tag_location_counts(located), k)
+    ensure_checkpoint_dir(act.sparkSession)
+    grain = grain.checkpoint()
+    developers = grain.groupBy("country").agg(F.countDistinct("USERID").alias("developers"))
+    counts = grain.filter(F.col("Tag").isNotNull()).groupBy("country", "Tag").agg(
+        F.sum("n").alias("TagCountByLocation")
+    )
+    top = top_tags_per_location(counts.withColumnRenamed("country", "USERLOCATION"), k)
     languages = top.groupBy(F.col("USERLOCATION").alias("country")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "Tag"))), lambda x: x["Tag"]).alias(
             "languages"
@@ -138,4 +150,3 @@ def country_summary(act: DataFrame, k: int = 3) -> DataFrame:
         F.col("developers").cast("bigint"),
         F.coalesce(F.col("languages"), F.array().cast("array<string>")).alias("languages"),
     )
-

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from langpulse.session import ensure_checkpoint_dir
+
 DEFAULT_BLOCKS = 1 << 16
 
 
@@ -29,13 +31,19 @@ def _blocked(df: DataFrame, key: str, max_blocks: int) -> tuple[DataFrame, DataF
 
 
 def rank_from_end(df: DataFrame, key: str, name: str = "rank", limit: int | None = None,
-                  max_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                  max_blocks: int = DEFAULT_BLOCKS, materialize: bool = False) -> DataFrame:
     """Adds ``name``: 1 for the row with the largest ``key``, 2 for the next, ...
 
     ``key`` must be an integer column without repeats or NULLs. With
     ``limit``, only rows ranked 1..limit are kept, and blocks wholly beyond
-    the limit are dropped before any window runs.
+    the limit are dropped before any window runs. The input is read three
+    times (range, block counts, rows); ``materialize=True`` checkpoints an
+    expensive input to the shared checkpoint folder first, so it is computed
+    once.
     """
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     parts = _blocked(df, key, max_blocks)
     if parts is None:
         return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
@@ -58,8 +66,11 @@ def take_last(lines: DataFrame, n: int, key: str = "line_id") -> DataFrame:
 
 def attach_from_end(rows: DataFrame, row_key: str, values: DataFrame, value_key: str,
                     value_col: str, name: str) -> DataFrame:
-    """The nth row from the end gets the nth value from the end; past the list, NULL."""
-    r = rank_from_end(rows, row_key, "_pos")
+    """The nth row from the end gets the nth value from the end; past the list, NULL.
+
+    ``rows`` is usually parsed from a dump, so it is materialized once.
+    """
+    r = rank_from_end(rows, row_key, "_pos", materialize=True)
     v = rank_from_end(values.select(value_key, value_col), value_key, "_pos").select(
         "_pos", F.col(value_col).alias(name)
     )

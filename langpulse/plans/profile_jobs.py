@@ -113,13 +113,22 @@ def top_repos_by_stars(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     return top.select("language", "rank", "id", "full_name", "stargazers_count")
 
 
-def export_tables(profiles: DataFrame, folder: str) -> None:
-    """Write the users, repos and commits CSV folders, replacing earlier exports."""
+def export_tables(profiles: DataFrame, folder: str, cache: bool = True) -> None:
+    """Write the users, repos and commits CSV folders, replacing earlier exports.
+
+    The three writes read the same parsed profiles; with ``cache`` they are
+    kept (memory, then disk) for the length of the export instead of being
+    parsed three times.
+    """
+    if cache:
+        profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
     users = OP.flatten_users(profiles, line_no=False)
     repos = OP.flatten_repos(profiles).drop("line_no", "position", "user_id")
     commits = OP.flatten_commits(profiles).drop("line_no", "position", "user_id")
     for name, df in (("users", users), ("repos", repos), ("commits", commits)):
         write_csv(df, f"{folder}/{name}", names={c: export_name(c) for c in df.columns})
+    if cache:
+        profiles.unpersist()
 
 
 def profile_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +138,7 @@ def profile_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = SP.parse_profiles(lines).persist(StorageLevel.MEMORY_AND_DISK)
     parsed.filter(~F.col("readable")).select("line_no", "line").write.mode("overwrite").parquet(f"{out}/rejects")
     profiles = parsed.filter("readable").select("line_no", *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS])
-    export_tables(profiles, f"{out}/csv")
+    export_tables(profiles, f"{out}/csv", cache=False)
     parsed.unpersist()
     return OP.flatten_users(SP.profile_json_scan(lines))
 
