@@ -22,7 +22,7 @@ def _typed(table: str, fields: list[tuple[str, str]]) -> str:
     cols = ",\n       ".join(_field(n, k) for n, k in fields)
     return f"""SELECT "partition", "offset", record_ts,
        {cols}
-FROM (SELECT "partition", "offset", "timestamp" AS record_ts, v,
+FROM (SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS record_ts, v,
              CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN json_keys(v) END END AS ks
       FROM (SELECT *, decode(value) AS v FROM {table}))"""
 
@@ -98,10 +98,12 @@ SELECT "partition", "offset", CAST(position AS INTEGER) AS position, parts[posit
 
 ACTIVITY_PARSE_SQL = ACTIVITY_JOIN_SQL
 
-TOPIC_READ_EARLIEST_SQL = """SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
+TOPIC_READ_EARLIEST_SQL = """SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       decode(key) AS key, decode(value) AS value
 FROM question_records"""
 
-TOPIC_PREVIEW_SQL = """SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
+TOPIC_PREVIEW_SQL = """SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       decode(key) AS key, decode(value) AS value
 FROM question_records ORDER BY "offset", "partition" LIMIT 10"""
 
 TYPED_QUESTION_SQL = TYPED_QUESTION_STREAM_SQL

@@ -122,3 +122,14 @@ def test_replay_starts_a_new_generation(spark, tables_dir):
     a = S.activity_replay(spark, tables_dir)
     b = S.activity_replay(spark, tables_dir)
     assert rows_of_df(a) == rows_of_df(b) == rows_of_df(A.activity_join(spark, tables_dir))
+
+
+def test_topic_read_as_a_stream_equals_the_batch_read(spark, tables_dir, tmp_path):
+    from langpulse.sources.tables import table_path
+    from langpulse.sources.topics import decode_records, read_topic
+
+    path = table_path(tables_dir, "question_records")
+    q = (decode_records(read_topic(spark, path, stream=True)).writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out")))
+    run_to_end(q)
+    assert rows_of_df(spark.read.parquet(str(tmp_path / "out"))) == rows_of_df(decode_records(read_topic(spark, path)))
