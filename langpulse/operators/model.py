@@ -70,7 +70,7 @@ def profile_features(profiles: DataFrame) -> DataFrame:
 def _pipeline(feature_cols: list[str]) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                            elasticNetParam=0.0, standardization=True),
     ])
 

@@ -9,6 +9,7 @@ from langpulse.functions.json_fields import encode_json
 from langpulse.functions.tags import explode_tags
 from langpulse.operators import activity as A
 from langpulse.operators import geo
+from langpulse.operators.sketches import approx_distinct_per_group, heavy_hitters, quantiles_per_group
 from langpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
 from langpulse.sources.tables import read_table, table_path
 from langpulse.sources.topics import decode_records, preview, read_topic, typed_question_stream, typed_user_stream
@@ -103,22 +104,16 @@ def topic_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_active_users_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active developers per location, estimated with HyperLogLog++."""
-    from langpulse.operators.sketches import approx_distinct_per_group
-
     return approx_distinct_per_group(activity_join(spark, tables_dir), "USERLOCATION", "USERID", "users")
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter tags of the joined activity (each at least 1% of all pieces)."""
-    from langpulse.operators.sketches import heavy_hitters
-
     return heavy_hitters(A.tag_occurrences(activity_join(spark, tables_dir)), "Tag", share=0.01)
 
 
 def approx_view_quantiles_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th percentile of question view counts per tag occurrence."""
-    from langpulse.operators.sketches import quantiles_per_group
-
     q = questions_stream(spark, tables_dir).select("ViewCount", "Tags")
     occ = explode_tags(q, "Tags", "Tag")
     out = quantiles_per_group(occ, "Tag", "ViewCount", {"p50": 0.5, "p90": 0.9})

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from langpulse.operators import profiles as OP
+from langpulse.operators.graph import connected_components, pagerank, vertices_and_links
+from langpulse.operators.model import score_profiles
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA, export_name
 from langpulse.session import ensure_checkpoint_dir, run_dir
 from langpulse.sinks.csv_export import read_csv, write_csv
@@ -219,23 +221,17 @@ def read_users_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follower_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from langpulse.operators.graph import connected_components, vertices_and_links
-
     vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
     return connected_components(vertices, links)
 
 
 def follower_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from langpulse.operators.graph import pagerank, vertices_and_links
-
     vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
     return pagerank(vertices, links)
 
 
 def suspicious_profile_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold suspicion scores for every latest profile; saves the full model."""
-    from langpulse.operators.model import score_profiles
-
     model_path = run_dir(spark, "suspicious_profile_model") + "/model"
     return score_profiles(_latest_scan(spark, tables_dir), model_path)
 

@@ -40,6 +40,33 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, stream: bool
     )
 
 
+KAFKA_SCHEME = "kafka://"
+
+
+def kafka_location(location: str) -> tuple[str, str] | None:
+    """(bootstrap servers, topic) of a ``kafka://host:port[,host:port]/topic`` location, else None."""
+    if not location.startswith(KAFKA_SCHEME):
+        return None
+    servers, _, topic = location[len(KAFKA_SCHEME):].partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected kafka://servers/topic, got {location!r}")
+    return servers, topic
+
+
+def open_topic(spark: SparkSession, location: str, stream: bool = False,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic by location: ``kafka://servers/topic`` or a folder of Parquet records.
+
+    Both give the Kafka source's columns, read from the earliest record.
+    """
+    kafka = kafka_location(location)
+    if kafka:
+        return read_kafka_topic(spark, kafka[0], kafka[1], stream=stream).select(
+            "partition", "offset", "timestamp", "key", "value"
+        )
+    return read_topic(spark, location, stream=stream, max_files_per_trigger=max_files_per_trigger)
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value bytes decoded as UTF-8 text; NULL stays NULL."""
     return records.select(

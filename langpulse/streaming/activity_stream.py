@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from langpulse.operators.activity import activity
 from langpulse.schemas import ACTIVITY_COLUMNS
-from langpulse.sources.topics import read_topic, typed_question_stream, typed_user_stream
-from langpulse.streaming.common import DEFAULT_LATENESS_DAYS, use_rocksdb_state, with_trigger
+from langpulse.sources.topics import open_topic, typed_question_stream, typed_user_stream
+from langpulse.streaming.common import DEFAULT_LATENESS_DAYS, topic_writer, use_rocksdb_state, with_trigger
 
 
 def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS,
@@ -35,14 +35,11 @@ def start_activity_stream(spark: SparkSession, users_topic: str, questions_topic
                           checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
+    """Start the join. Topic locations are folders or ``kafka://servers/topic``."""
     use_rocksdb_state(spark)
-    users = typed_user_stream(read_topic(spark, users_topic, stream=True, max_files_per_trigger=max_files_per_trigger))
+    users = typed_user_stream(open_topic(spark, users_topic, stream=True, max_files_per_trigger=max_files_per_trigger))
     questions = typed_question_stream(
-        read_topic(spark, questions_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    )
-    writer = (
-        activity_records(users, questions, lateness_days)
-        .writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", activity_topic)
+        open_topic(spark, questions_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
     )
+    writer = topic_writer(activity_records(users, questions, lateness_days), activity_topic, checkpoint)
     return with_trigger(writer, available_now, processing_time).start()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from langpulse.session import ROCKSDB_PROVIDER
+from langpulse.sources.topics import kafka_location
 
 # Records may arrive up to 10 days out of time order; the watermark delay
 # must exceed that so that none is dropped as late.
@@ -31,3 +33,23 @@ def run_to_end(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+def topic_writer(records: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
+    """An append-mode writer of (key, value, ...) records to a topic location.
+
+    ``kafka://servers/topic`` goes to Kafka; anything else is a folder of
+    Parquet records written by the exactly-once file sink.
+    """
+    kafka = kafka_location(location)
+    if kafka:
+        return (
+            records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+            .writeStream.format("kafka").outputMode("append")
+            .option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1])
+            .option("checkpointLocation", checkpoint)
+        )
+    return (
+        records.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).option("path", location)
+    )

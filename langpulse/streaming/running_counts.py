@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from langpulse.operators.activity import location_counts, tag_location_counts
 from langpulse.schemas import ACTIVITY_SCHEMA
 from langpulse.sinks.changelog import batch_writer, latest_values
-from langpulse.sources.topics import read_topic
+from langpulse.sources.topics import kafka_location, open_topic
 from langpulse.streaming.common import use_rocksdb_state, with_trigger
 
 
 def activity_stream_rows(spark: SparkSession, activity_topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    records = read_topic(spark, activity_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
+    records = open_topic(spark, activity_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
     return records.select(F.from_json(F.col("value").cast("string"), ACTIVITY_SCHEMA).alias("a")).select("a.*")
 
 
@@ -43,12 +43,23 @@ def tag_changelog(act: DataFrame, key_by_tag_only: bool = False) -> DataFrame:
     return counts.select(key.alias("key"), F.to_json(F.struct("USERLOCATION", "Tag", "TagCountByLocation")).alias("value"))
 
 
-def start_changelog(changes: DataFrame, out: str, checkpoint: str, name: str, available_now: bool = True,
+def start_changelog(changes: DataFrame, out: str, checkpoint: str, name: str | None, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(out))
-    )
+    """Publish changed groups each trigger: to Kafka for ``kafka://servers/topic``
+    (its sink takes update mode directly), else into per-batch folders."""
+    kafka = kafka_location(out)
+    if kafka:
+        writer = (
+            changes.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+            .writeStream.format("kafka").outputMode("update")
+            .option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1])
+            .option("checkpointLocation", checkpoint)
+        )
+    else:
+        writer = (
+            changes.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(out))
+        )
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, available_now, processing_time).start()
@@ -57,15 +68,20 @@ def start_changelog(changes: DataFrame, out: str, checkpoint: str, name: str, av
 def start_running_counts(spark: SparkSession, activity_topic: str, out_root: str, checkpoint_root: str,
                          available_now: bool = True, processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both count queries; their changelogs land in ``out_root/locations`` and ``out_root/tags``."""
+    """Start both count queries; their changelogs land in ``out_root/locations`` and ``out_root/tags``.
+
+    With ``out_root`` of the form ``kafka://servers/prefix``, they go to the
+    Kafka topics ``prefix-locations`` and ``prefix-tags``.
+    """
     use_rocksdb_state(spark)
+    sep = "-" if kafka_location(out_root) else "/"
     loc = start_changelog(
         location_changelog(activity_stream_rows(spark, activity_topic, max_files_per_trigger)),
-        f"{out_root}/locations", f"{checkpoint_root}/locations", None, available_now, processing_time,
+        f"{out_root}{sep}locations", f"{checkpoint_root}/locations", None, available_now, processing_time,
     )
     tags = start_changelog(
         tag_changelog(activity_stream_rows(spark, activity_topic, max_files_per_trigger)),
-        f"{out_root}/tags", f"{checkpoint_root}/tags", None, available_now, processing_time,
+        f"{out_root}{sep}tags", f"{checkpoint_root}/tags", None, available_now, processing_time,
     )
     return loc, tags
 
