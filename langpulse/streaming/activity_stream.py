@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from langpulse.operators.activity import activity
 from langpulse.schemas import ACTIVITY_COLUMNS
 from langpulse.sources.topics import open_topic, typed_question_stream, typed_user_stream
-from langpulse.streaming.common import DEFAULT_LATENESS_DAYS, topic_writer, use_rocksdb_state, with_trigger
+from langpulse.streaming.common import (
+    DEFAULT_LATENESS_DAYS, start_query, topic_writer, use_rocksdb_state, with_trigger,
+)
 
 
 def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS,
@@ -34,7 +36,7 @@ def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int
 def start_activity_stream(spark: SparkSession, users_topic: str, questions_topic: str, activity_topic: str,
                           checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the join. Topic locations are folders or ``kafka://servers/topic``."""
     use_rocksdb_state(spark)
     users = typed_user_stream(open_topic(spark, users_topic, stream=True, max_files_per_trigger=max_files_per_trigger))
@@ -42,4 +44,4 @@ def start_activity_stream(spark: SparkSession, users_topic: str, questions_topic
         open_topic(spark, questions_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
     )
     writer = topic_writer(activity_records(users, questions, lateness_days), activity_topic, checkpoint)
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_query(spark, with_trigger(writer, available_now, processing_time), state_partitions)

@@ -53,3 +53,21 @@ def topic_writer(records: DataFrame, location: str, checkpoint: str) -> DataStre
         records.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", location)
     )
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its state and shuffle partitions.
+
+    A stateful query keeps the partition count of its first start in its
+    checkpoint, so size it for the data it will reach. The session's own
+    setting is restored once the query has taken its copy.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

@@ -19,7 +19,7 @@ from langpulse.operators.activity import location_counts, tag_location_counts
 from langpulse.schemas import ACTIVITY_SCHEMA
 from langpulse.sinks.changelog import batch_writer, latest_values
 from langpulse.sources.topics import kafka_location, open_topic
-from langpulse.streaming.common import use_rocksdb_state, with_trigger
+from langpulse.streaming.common import start_query, use_rocksdb_state, with_trigger
 
 
 def activity_stream_rows(spark: SparkSession, activity_topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def tag_changelog(act: DataFrame, key_by_tag_only: bool = False) -> DataFrame:
 
 
 def start_changelog(changes: DataFrame, out: str, checkpoint: str, name: str | None, available_now: bool = True,
-                    processing_time: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Publish changed groups each trigger: to Kafka for ``kafka://servers/topic``
     (its sink takes update mode directly), else into per-batch folders."""
     kafka = kafka_location(out)
@@ -62,12 +62,13 @@ def start_changelog(changes: DataFrame, out: str, checkpoint: str, name: str | N
         )
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_query(changes.sparkSession, with_trigger(writer, available_now, processing_time), state_partitions)
 
 
 def start_running_counts(spark: SparkSession, activity_topic: str, out_root: str, checkpoint_root: str,
                          available_now: bool = True, processing_time: str | None = None,
-                         max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both count queries; their changelogs land in ``out_root/locations`` and ``out_root/tags``.
 
     With ``out_root`` of the form ``kafka://servers/prefix``, they go to the
@@ -78,10 +79,12 @@ def start_running_counts(spark: SparkSession, activity_topic: str, out_root: str
     loc = start_changelog(
         location_changelog(activity_stream_rows(spark, activity_topic, max_files_per_trigger)),
         f"{out_root}{sep}locations", f"{checkpoint_root}/locations", None, available_now, processing_time,
+        state_partitions,
     )
     tags = start_changelog(
         tag_changelog(activity_stream_rows(spark, activity_topic, max_files_per_trigger)),
         f"{out_root}{sep}tags", f"{checkpoint_root}/tags", None, available_now, processing_time,
+        state_partitions,
     )
     return loc, tags
 
@@ -105,9 +108,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--trigger", default="10 seconds")
+    p.add_argument("--state-partitions", type=int, default=None)
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("running-counts").getOrCreate()
-    start_running_counts(spark, a.activity_topic, a.out, a.checkpoints, available_now=False, processing_time=a.trigger)
+    start_running_counts(spark, a.activity_topic, a.out, a.checkpoints, available_now=False, processing_time=a.trigger,
+                         state_partitions=a.state_partitions)
     spark.streams.awaitAnyTermination()
 
 

@@ -133,3 +133,14 @@ def test_topic_read_as_a_stream_equals_the_batch_read(spark, tables_dir, tmp_pat
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out")))
     run_to_end(q)
     assert rows_of_df(spark.read.parquet(str(tmp_path / "out"))) == rows_of_df(decode_records(read_topic(spark, path)))
+
+
+def test_state_partitions_are_chosen_at_first_start(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = start_activity_stream(spark, f"{d}/user_records.parquet", f"{d}/question_records.parquet",
+                              str(tmp_path / "a"), str(tmp_path / "ck"), state_partitions=3)
+    run_to_end(q)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    ops = q.lastProgress["stateOperators"]
+    assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
