@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langpulse.functions.tags import explode_tags, split_tags
-from langpulse.session import ensure_checkpoint_dir
+from langpulse.session import materialize
 
 DAY_US = 86_400 * 1_000_000
 
@@ -122,7 +122,7 @@ def country_summary(act: DataFrame, k: int = 3) -> DataFrame:
 
     Both results come from one pre-aggregated table at the grain (country,
     user, tag), tag NULL for a question without tags. It is written once to
-    the shared checkpoint folder, so the join behind the activity runs once
+    the shared folder, so the join behind the activity runs once
     rather than once per branch. A large country is spread over its
     (user, tag) groups; the top tags come from the aggregated counts.
     """
@@ -133,8 +133,7 @@ def country_summary(act: DataFrame, k: int = 3) -> DataFrame:
         .groupBy("country", "USERID", "Tag")
         .agg(F.count("Tag").alias("n"))
     )
-    ensure_checkpoint_dir(act.sparkSession)
-    grain = grain.checkpoint()
+    grain = materialize(grain, "country-summary-grain")
     developers = grain.groupBy("country").agg(F.countDistinct("USERID").alias("developers"))
     counts = grain.filter(F.col("Tag").isNotNull()).groupBy("country", "Tag").agg(
         F.sum("n").alias("TagCountByLocation")

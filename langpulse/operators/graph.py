@@ -1,8 +1,8 @@
 """The follower graph: connected groups of developers and PageRank.
 
-Both are iterative DataFrame jobs. Every round's result is checkpointed to
-the shared checkpoint folder, which cuts the lineage so that a lost
-executor recomputes one round, not all of them.
+Both are iterative DataFrame jobs. Every round's result is written to the
+shared folder and read back, which cuts the lineage so that a lost executor
+recomputes one round, not all of them; rounds alternate between two folders.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.functions.values import to_integer
-from langpulse.session import ensure_checkpoint_dir
+from langpulse.session import RoundTables, materialize
 
 
 def vertices_and_links(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,11 +43,10 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     then jumps each label to its own label's label, which halves distances
     and ends in a number of rounds logarithmic in the component diameter.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
+    rounds = RoundTables(vertices.sparkSession, "components-rounds")
     edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    edges = materialize(edges.distinct(), "components-edges")
+    labels = vertices.select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
         nbr = edges.join(labels, edges.src == labels.id).groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("nbr_label")
@@ -56,9 +55,9 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
             "id", F.least("label", F.coalesce("nbr_label", "label")).alias("label"), F.col("label").alias("old")
         )
         target = stepped.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = stepped.join(target, stepped.label == target.t_id, "left").select(
+        jumped = rounds.store(stepped.join(target, stepped.label == target.t_id, "left").select(
             "id", F.least("label", F.coalesce("t_label", "label")).alias("label"), "old"
-        ).checkpoint()
+        ))
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:
@@ -71,26 +70,28 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tol:
              max_rounds: int = 1000) -> DataFrame:
     """(id, rank): the PageRank fixed point; the rank of vertices without
     out-links is shared evenly by all vertices, so ranks sum to 1."""
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
+    rounds = RoundTables(vertices.sparkSession, "pagerank-rounds")
     out_degree = links.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = links.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    sinks = vertices.join(out_degree, vertices.id == out_degree.src, "left_anti").select("id").checkpoint()
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    weighted = materialize(
+        links.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "pagerank-links"
+    )
+    sinks = materialize(vertices.join(out_degree, vertices.id == out_degree.src, "left_anti").select("id"),
+                        "pagerank-sinks")
+    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
         flow = weighted.join(ranks, weighted.src == ranks.id).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("inflow")
         )
         sink_mass = ranks.join(sinks, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = ranks.join(flow, "id", "left").select(
+        new = rounds.store(ranks.join(flow, "id", "left").select(
             "id",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + sink_mass / F.lit(n))).alias("rank"),
             F.col("rank").alias("old"),
-        ).checkpoint()
+        ))
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("id", "rank")
         if delta is None or delta <= tol:

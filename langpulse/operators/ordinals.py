@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from langpulse.session import ensure_checkpoint_dir
+from langpulse.session import materialize as store_once
 
 DEFAULT_BLOCKS = 1 << 16
 
@@ -37,13 +37,11 @@ def rank_from_end(df: DataFrame, key: str, name: str = "rank", limit: int | None
     ``key`` must be an integer column without repeats or NULLs. With
     ``limit``, only rows ranked 1..limit are kept, and blocks wholly beyond
     the limit are dropped before any window runs. The input is read three
-    times (range, block counts, rows); ``materialize=True`` checkpoints an
-    expensive input to the shared checkpoint folder first, so it is computed
-    once.
+    times (range, block counts, rows); ``materialize=True`` writes an
+    expensive input to the shared folder first, so it is computed once.
     """
     if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint()
+        df = store_once(df, "ranked-rows")
     parts = _blocked(df, key, max_blocks)
     if parts is None:
         return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)

@@ -12,7 +12,7 @@ from langpulse.operators import profiles as OP
 from langpulse.operators.graph import connected_components, pagerank, vertices_and_links
 from langpulse.operators.model import score_profiles
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA, export_name
-from langpulse.session import ensure_checkpoint_dir, run_dir
+from langpulse.session import materialize, run_dir
 from langpulse.sinks.csv_export import read_csv, write_csv
 from langpulse.sources import profiles as SP
 from langpulse.sources.tables import read_table
@@ -57,16 +57,15 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str) -> DataFr
 
     New ids are inserted and older versions replaced. The merge is a max per
     id, so merging the same rows again, or in pieces in any order, gives the
-    same table. The merged rows are checkpointed to the shared folder before
-    the table folder is replaced, so the write never reads what it replaces.
+    same table. The merged rows are written to the shared folder before the
+    table folder is replaced, so the write never reads what it replaces.
     """
     try:
         current = spark.read.parquet(table)
         merged = OP.latest_per_id(current.unionByName(updates))
     except AnalysisException:
         merged = OP.latest_per_id(updates)
-    ensure_checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
+    materialize(merged, "profile-merge").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 

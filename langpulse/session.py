@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,13 +61,38 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure DataFrame.checkpoint() has a shared folder to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job."""
     return f"{shared_root(spark)}/langpulse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows
+    once: a checkpoint of a frame that is not cached computes it a second
+    time to write its files.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class RoundTables:
+    """Storage for the rounds of an iterative job.
+
+    Rounds are written in turn to two folders of one run; each round reads
+    the folder the round before wrote, so earlier rounds' files are replaced
+    rather than kept, and a lost executor only recomputes one round.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+        self.rounds = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round-{self.rounds % 2}"
+        self.rounds += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
