@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langpulse.functions.json_fields import encode_json
@@ -139,3 +139,25 @@ def weekly_location_tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame
     return explode_tags(rows, "QUESTIONTAGS", "Tag").groupBy("week_start", "USERLOCATION", "Tag").agg(
         F.count("*").alias("mentions")
     )
+
+
+REPUTATION_BANDS = [(0, "under 100"), (100, "100 to 999"), (1000, "1,000 to 9,999"), (10000, "10,000 and up")]  # lower bounds
+
+
+def reputation_band(reputation: Column) -> Column:
+    """The band label of a reputation; NULL (unknown or out of range) stays NULL."""
+    band = None
+    for (_, label), (upper, _) in zip(REPUTATION_BANDS, REPUTATION_BANDS[1:]):
+        band = F.when(reputation < upper, label) if band is None else band.when(reputation < upper, label)
+    return F.when(reputation.isNotNull(), band.otherwise(REPUTATION_BANDS[-1][1]))
+
+
+def tag_location_counts_by_reputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag pieces per (location, reputation band, tag), to weigh trends by experienced users.
+
+    The band is that of the user record in each joined pair; counting follows
+    the tag counts per location.
+    """
+    act = activity_join(spark, tables_dir).withColumn("band", reputation_band(F.col("USERREPUTATION")))
+    pieces = explode_tags(act.select("USERLOCATION", "band", "QUESTIONTAGS"), "QUESTIONTAGS", "Tag")
+    return pieces.groupBy("USERLOCATION", "band", "Tag").agg(F.count("*").alias("TagCount"))

@@ -118,3 +118,15 @@ pairs AS (
 t AS (SELECT USERLOCATION, ts, unnest(string_split(Tags, '|')) AS Tag FROM pairs WHERE Tags IS NOT NULL)
 SELECT time_bucket(INTERVAL '7 days', ts, TIMESTAMP '2024-01-01') AS week_start, USERLOCATION, Tag, count(*) AS mentions
 FROM t WHERE Tag <> '' GROUP BY 1, 2, 3"""
+
+TAG_LOCATION_COUNTS_BY_REPUTATION_SQL = f"""{_ACTIVITY_CTE},
+banded AS (
+  SELECT USERLOCATION, QUESTIONTAGS,
+         CASE WHEN USERREPUTATION IS NULL THEN NULL
+              WHEN USERREPUTATION < 100 THEN 'under 100'
+              WHEN USERREPUTATION < 1000 THEN '100 to 999'
+              WHEN USERREPUTATION < 10000 THEN '1,000 to 9,999'
+              ELSE '10,000 and up' END AS band
+  FROM activity WHERE QUESTIONTAGS IS NOT NULL),
+p AS (SELECT USERLOCATION, band, unnest(string_split(QUESTIONTAGS, '|')) AS Tag FROM banded)
+SELECT USERLOCATION, band, Tag, count(*) AS TagCount FROM p WHERE Tag <> '' GROUP BY 1, 2, 3"""

@@ -38,6 +38,7 @@ CHECKS = [
     (S.weekly_tag_trend, X.WEEKLY_TAG_TREND_SQL),
     (P.repo_language_share_by_year, PS.REPO_LANGUAGE_SHARE_BY_YEAR_SQL),
     (A.weekly_location_tag_trend, AS.WEEKLY_LOCATION_TAG_TREND_SQL),
+    (A.tag_location_counts_by_reputation, AS.TAG_LOCATION_COUNTS_BY_REPUTATION_SQL),
 ]
 
 
