@@ -80,20 +80,36 @@ def _publish_and_read(spark: SparkSession, job: str, messages: DataFrame, reject
     )
 
 
-def publish_dumps(post_lines: DataFrame, user_lines: DataFrame, out: str) -> None:
-    """One pass over each dump: messages land in ``out/topics/topic=<name>``, rejects in ``out/rejects``.
+def publish_dumps(post_lines: DataFrame, user_lines: DataFrame, out: str, join_input: bool = False) -> None:
+    """One pass over each dump: messages land in ``out/output=topics/topic=<name>``, rejects in
+    ``out/output=rejects``.
 
     Every non-wrapper line is parsed once and becomes either a message or a
-    reject, so both outputs come from one partitioned write.
+    reject, so both outputs come from one partitioned write. With
+    ``join_input``, the same write also stores, under ``out/output=join``,
+    the questions' (owner, tags) and the users' (id, location) as parsed,
+    for joining them without parsing the dumps again.
     """
-    outputs = dump_outputs(post_lines, user_lines).select(
-        F.when(F.col("kind") == "row", "topics").otherwise("rejects").alias("output"),
+    rows = dump_outputs(post_lines, user_lines)
+    is_row = F.col("kind") == "row"
+    outputs = rows.select(
+        F.when(is_row, "topics").otherwise("rejects").alias("output"),
         "topic", "line_id",
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.current_timestamp().alias("timestamp"),
         "source", "line",
+        F.lit(None).cast("bigint").alias("owner_key"), F.lit(None).cast("string").alias("tags"),
+        F.lit(None).cast("string").alias("location"),
     )
+    if join_input:
+        wanted = is_row & ((F.col("topic") == P.QUESTION_TOPIC) | (F.col("topic") == P.USERS_TOPIC))
+        outputs = outputs.unionByName(rows.filter(wanted).select(
+            F.lit("join").alias("output"), "topic", "line_id",
+            F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
+            F.current_timestamp().alias("timestamp"), "source", F.lit(None).cast("string").alias("line"),
+            "owner_key", "tags", "location",
+        ))
     outputs.write.mode("overwrite").partitionBy("output", "topic").parquet(out)
 
 
@@ -133,21 +149,22 @@ def dump_tag_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole Q&A flow in batch: parse, route, join questions to owners, count tags.
 
     All messages of one run are published within one week, so the time bound
-    holds for every pair and the join is on the owner id alone. The messages
-    and rejects are published first. Users keep the Location attribute
-    exactly as written ("" included), which the user message drops, so the
-    join reads the routed rows rather than the encoded messages.
+    holds for every pair and the join is on the owner id alone. One parse of
+    each dump publishes the messages and rejects and stores the join input
+    next to them; users keep the Location attribute exactly as written (""
+    included), which the user message itself leaves out.
     """
-    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"),
-                  run_dir(spark, "dump_tag_location_counts"))
-    posts = P.route_posts(xml_posts_scan(spark, tables_dir))
-    questions = posts.filter(F.col("topic") == P.QUESTION_TOPIC)
-    users = xml_users_scan(spark, tables_dir)
-    act = users.select(F.col("Id").alias("USERID"), F.col("Location").alias("USERLOCATION")).join(
-        questions.select(F.col("OwnerUserId").alias("USERID"), F.col("Tags").alias("QUESTIONTAGS")),
-        "USERID",
+    out = run_dir(spark, "dump_tag_location_counts")
+    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out,
+                  join_input=True)
+    stored = spark.read.parquet(f"{out}/output=join")
+    questions = stored.filter(F.col("topic") == P.QUESTION_TOPIC).select(
+        F.col("owner_key").alias("USERID"), F.col("tags").alias("QUESTIONTAGS")
     )
-    return A.tag_location_counts(act)
+    users = stored.filter(F.col("topic") == P.USERS_TOPIC).select(
+        F.col("owner_key").alias("USERID"), F.col("location").alias("USERLOCATION")
+    )
+    return A.tag_location_counts(users.join(questions, "USERID"))
 
 
 def _latest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
