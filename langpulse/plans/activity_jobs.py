@@ -161,3 +161,15 @@ def tag_location_counts_by_reputation(spark: SparkSession, tables_dir: str) -> D
     act = activity_join(spark, tables_dir).withColumn("band", reputation_band(F.col("USERREPUTATION")))
     pieces = explode_tags(act.select("USERLOCATION", "band", "QUESTIONTAGS"), "QUESTIONTAGS", "Tag")
     return pieces.groupBy("USERLOCATION", "band", "Tag").agg(F.count("*").alias("TagCount"))
+
+
+def first_seen_tags_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week each tag first appears in each location's activity, and its mentions since.
+
+    Built on the weekly location tag trend: a min and a sum per (location, tag),
+    so it shows where a new language lands first.
+    """
+    weekly = weekly_location_tag_trend(spark, tables_dir)
+    return weekly.groupBy("USERLOCATION", "Tag").agg(
+        F.min("week_start").alias("first_week"), F.sum("mentions").alias("mentions")
+    )

@@ -130,3 +130,6 @@ banded AS (
   FROM activity WHERE QUESTIONTAGS IS NOT NULL),
 p AS (SELECT USERLOCATION, band, unnest(string_split(QUESTIONTAGS, '|')) AS Tag FROM banded)
 SELECT USERLOCATION, band, Tag, count(*) AS TagCount FROM p WHERE Tag <> '' GROUP BY 1, 2, 3"""
+
+FIRST_SEEN_TAGS_BY_LOCATION_SQL = f"""WITH weekly AS ({WEEKLY_LOCATION_TAG_TREND_SQL})
+SELECT USERLOCATION, Tag, min(week_start) AS first_week, sum(mentions) AS mentions FROM weekly GROUP BY 1, 2"""
