@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tag_trend_by_year": dump_jobs.tag_trend_by_year,
     "tag_cooccurrence": dump_jobs.tag_cooccurrence,
     "answer_latency_by_tag": dump_jobs.answer_latency_by_tag,
+    "tag_answer_rate_by_year": dump_jobs.tag_answer_rate_by_year,
     # developer profiles
     "flatten_users": profile_jobs.flatten_users,
     "flatten_repos": profile_jobs.flatten_repos,

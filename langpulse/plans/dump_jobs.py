@@ -234,3 +234,20 @@ def answer_latency_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("hours").alias("mean_hours"),
         F.percentile_approx("hours", 0.5, 10_000).alias("median_hours"),
     )
+
+
+def tag_answer_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of questions per tag and creation year that have an accepted answer.
+
+    Questions are the dump's type-1 posts, once per Id (largest line_id);
+    rows with NULL CreationDate are left out. A question counts as answered
+    when its AcceptedAnswerId is set.
+    """
+    q = _latest_posts(spark, tables_dir).filter((F.col("PostTypeId") == 1) & F.col("CreationDate").isNotNull())
+    tags = q.select(
+        F.substring("CreationDate", 1, 4).alias("year"), F.explode(distinct_tags(F.col("Tags"))).alias("Tag"),
+        F.col("AcceptedAnswerId").isNotNull().cast("int").alias("answered"),
+    )
+    return tags.groupBy("year", "Tag").agg(
+        F.count("*").alias("questions"), F.sum("answered").cast("bigint").alias("answered")
+    ).withColumn("answer_rate", F.col("answered") / F.col("questions"))

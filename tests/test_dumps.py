@@ -219,3 +219,20 @@ def test_answer_latency_by_tag(spark, tables_dir):
         assert r.answered == len(hs) and abs(r.mean_hours - sum(hs) / len(hs)) < 1e-6
         rank = min(abs(i + 1 - math.ceil(0.5 * len(hs))) for i, v in enumerate(hs) if abs(v - r.median_hours) < 1e-9)
         assert rank <= max(1, 0.01 * len(hs))
+
+
+def test_tag_answer_rate_by_year(spark, tables_dir):
+    latest = {}
+    for p in brute.posts(tables_dir)[0]:
+        if p["Id"] not in latest or p["line_id"] > latest[p["Id"]]["line_id"]:
+            latest[p["Id"]] = p
+    qs, answered = Counter(), Counter()
+    for p in latest.values():
+        if p["PostTypeId"] != 1 or p["CreationDate"] is None:
+            continue
+        for t in set(brute.tags_of(p["Tags"])):
+            k = (p["CreationDate"][:4], t)
+            qs[k] += 1
+            answered[k] += p["AcceptedAnswerId"] is not None
+    got = {(r.year, r.Tag): (r.questions, r.answered, r.answer_rate) for r in J.tag_answer_rate_by_year(spark, tables_dir).collect()}
+    assert got == {k: (n, answered[k], answered[k] / n) for k, n in qs.items()}
