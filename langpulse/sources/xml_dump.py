@@ -47,10 +47,15 @@ def _row_shape(line: Column) -> Column:
 
 
 def _exact_value(line: Column, name: str) -> Column:
-    """Decoded value of the attribute spelled exactly ``name``, when case variants exist."""
-    raw = F.regexp_extract(line, rf"""\s{name}\s*=\s*"([^"]*)\"""", 1)
-    decoded = F.from_xml(F.concat(F.lit('<v a="'), raw, F.lit('"/>')), "a STRING", _XML_OPTIONS)
-    return decoded["a"]
+    """Decoded value of the attribute spelled exactly ``name``, when case variants exist.
+
+    The value may be in double or single quotes; only one of the two groups
+    matches, so their concatenation is the raw value.
+    """
+    pattern = rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    raw = F.concat(F.regexp_extract(line, pattern, 1), F.regexp_extract(line, pattern, 2))
+    wrapped = F.concat(F.lit('<v a="'), F.regexp_replace(raw, '"', "&quot;"), F.lit('"/>'))
+    return F.from_xml(wrapped, "a STRING", _XML_OPTIONS)["a"]
 
 
 def scan_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]], root: str,

@@ -236,3 +236,15 @@ def test_tag_answer_rate_by_year(spark, tables_dir):
             answered[k] += p["AcceptedAnswerId"] is not None
     got = {(r.year, r.Tag): (r.questions, r.answered, r.answer_rate) for r in J.tag_answer_rate_by_year(spark, tables_dir).collect()}
     assert got == {k: (n, answered[k], answered[k] / n) for k, n in qs.items()}
+
+
+def test_case_variant_attributes_take_the_exact_value(spark):
+    from langpulse.sources.xml_dump import scan_users
+
+    # made-up user rows where a lower-case attribute sits next to the exact one
+    lines = ['<row Id="1" id="2" Location="A &amp; B" location="x" />',
+             "<row Id='3' iD='4' Location='say \"hi\"' />",
+             '<row id="5" Location="only variant id" />']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id: (r.kind, r.Id, r.Location) for r in scan_users(df).collect()}
+    assert got == {0: ("row", 1, "A & B"), 1: ("row", 3, 'say "hi"'), 2: ("reject", None, "only variant id")}
