@@ -102,11 +102,12 @@ class Pieces:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(column: pa.Array, lower: bool = True) -> Pieces:
+def words(column: pa.Array, lower: bool = True, word_bytes: np.ndarray = ~SPACE) -> Pieces:
+    """The words of each text: runs of the bytes that ``word_bytes`` marks."""
     data, at = text_buffers(column)
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = word_bytes[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
