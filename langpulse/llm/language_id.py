@@ -167,6 +167,39 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_TEXTS) -> tuple[
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
+def language_of(net: LanguageNetwork):
+    """A column function: the language (lang_pred) of a text and its score, from the whole text."""
+    is_letter = np.zeros(256, bool)
+    is_letter[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+    def pooled(texts: pa.Array) -> np.ndarray:
+        """The summed probabilities of each text's letters."""
+        data, at = text_buffers(texts)
+        n_windows = -(-np.diff(at) // WINDOW)
+        owner = np.repeat(np.arange(len(texts)), n_windows)
+        begins = at[owner] + (np.arange(len(owner)) - (np.cumsum(n_windows) - n_windows)[owner]) * WINDOW
+        total = np.zeros((len(texts), len(net.languages)))
+        for some in np.array_split(np.arange(len(owner)), -(-len(owner) // 2048) or 1):
+            place = begins[some] + np.arange(WINDOW)[:, None]
+            inside = place < at[owner[some] + 1]
+            x = np.where(inside, data[np.minimum(place, len(data) - 1)], 32).astype(np.uint8) if len(some) else place
+            counted = inside & is_letter[x] if len(some) else inside
+            np.add.at(total, owner[some], np.einsum("ltb,tb->bl", net.label(x), counted.astype(np.float32)))
+        return total
+
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [pooled(part.column("text")) for part in slices(iter([batch]), limit=500_000)]
+        total = np.concatenate(found) if found else np.zeros((0, len(net.languages)))
+        letters = total.sum(axis=1)
+        names = [net.languages[k] if n else UNKNOWN for k, n in zip(total.argmax(axis=1), letters, strict=True)]
+        score = np.minimum(total.max(axis=1) / np.where(letters, letters, 1), 1.0)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    return lambda text: identify(F.when(text.rlike(r"\p{L}"), text))
+
+
 def identify_languages(docs: DataFrame, net: LanguageNetwork) -> DataFrame:
     """doc_id, lang_pred, score for every row of ``docs`` (doc_id, text); only the text is read.
 
@@ -174,36 +207,7 @@ def identify_languages(docs: DataFrame, net: LanguageNetwork) -> DataFrame:
     probability of its language. A text that is null or has no letter gets
     ``und`` and score 0. Repeated rows get the same answer.
     """
-    lettered = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
-    is_letter = np.zeros(256, bool)
-    is_letter[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=500_000):
-            data, at = text_buffers(part.column("text"))
-            n_windows = -(-np.diff(at) // WINDOW)
-            owner = np.repeat(np.arange(part.num_rows), n_windows)
-            first = np.cumsum(n_windows) - n_windows
-            begins = at[:-1][owner] + (np.arange(len(owner)) - first[owner]) * WINDOW
-            place = begins + np.arange(WINDOW)[:, None]
-            inside = place < at[1:][owner]
-            x = np.where(inside, data[np.minimum(place, max(len(data) - 1, 0))], 32).astype(np.uint8) if len(data) else place
-            pooled = np.zeros((part.num_rows, len(net.languages)))
-            for a in range(0, len(owner), 2048):
-                b = slice(a, a + 2048)
-                counted = inside[:, b] & is_letter[x[:, b]]
-                np.add.at(pooled, owner[b], np.einsum("ltb,tb->bl", net.label(x[:, b]), counted.astype(np.float32)))
-            total = pooled.sum(axis=1)
-            best = pooled.argmax(axis=1)
-            known = total > 0
-            score = np.where(known, pooled.max(axis=1) / np.where(known, total, 1), 0.0)
-            names = [net.languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0))],
-                ["doc_id", "lang_pred", "score"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return lettered.mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", language_of(net)(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def held_out():
