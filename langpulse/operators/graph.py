@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from langpulse.functions.values import to_integer
 from langpulse.session import RoundTables, materialize
 
+#: Tasks that the vertices of one label are spread over when they look something up by it.
+LABEL_SALTS = 16
+
 
 def vertices_and_links(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertex ids, and directed links follower -> followed from both lists.
@@ -36,34 +39,49 @@ def vertices_and_links(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, links
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(id, component, size): component is the smallest id reachable over undirected links.
+def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component): component is the smallest id reachable over undirected links.
 
     Each round takes the smallest label among a vertex and its neighbours,
-    then jumps each label to its own label's label, which halves distances
-    and ends in a number of rounds logarithmic in the component diameter.
+    then jumps each label to its own label's label, which halves distances, so
+    the number of rounds is logarithmic in the component diameter. It ends
+    only when no label changes. Both tables should be stored, not computed.
     """
     rounds = RoundTables(vertices.sparkSession, "components-rounds")
     edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     edges = materialize(edges.distinct(), "components-edges")
     labels = vertices.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         nbr = edges.join(labels, edges.src == labels.id).groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("nbr_label")
         )
-        stepped = labels.join(nbr, "id", "left").select(
+        stepped = rounds.store(labels.join(nbr, "id", "left").select(
             "id", F.least("label", F.coalesce("nbr_label", "label")).alias("label"), F.col("label").alias("old")
-        )
-        target = stepped.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = rounds.store(stepped.join(target, stepped.label == target.t_id, "left").select(
-            "id", F.least("label", F.coalesce("t_label", "label")).alias("label"), "old"
         ))
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy(F.col("label")).agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+        if stepped.filter(F.col("label") != F.col("old")).isEmpty():
+            return stepped.select("id", F.col("label").alias("component"))
+        target = stepped.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        moved = stepped.select("label").distinct().join(target, "label").filter(F.col("next") < F.col("label"))
+        labels = rounds.store(join_by_label(stepped, moved).select("id", F.coalesce("next", "label").alias("label")))
+
+
+def join_by_label(labels: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left join of (id, label) with one row of facts per label.
+
+    In a giant component almost all vertices carry one label. The facts are
+    repeated per salt, so that the vertices of one label meet them in several
+    tasks.
+    """
+    facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LABEL_SALTS - 1))))
+    salted = labels.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(LABEL_SALTS)).cast("int"))
+    return salted.join(facts, ["label", "salt"], "left").drop("salt")
+
+
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component, size): each vertex with the smallest id it reaches, and how many reach it."""
+    labels = component_labels(vertices, links).withColumnRenamed("component", "label")
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    return join_by_label(labels, sizes).select("id", F.col("label").alias("component"), "size")
 
 
 def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
