@@ -207,7 +207,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.col("component").alias("block"), F.col("rep").alias("doc_id"), own.alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).distinct()
     placed = placed.select("block", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = compare_blocks(placed.join(docs, "doc_id"), size, percent)
+    # Texts are shuffled at every size; broadcasting the ids would only do for small corpora.
+    links = compare_blocks(docs.hint("merge").join(placed, "doc_id"), size, percent)
 
     same = members.join(copies, ["component", "a", "b"]).filter("doc_id != rep").select(
         F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
