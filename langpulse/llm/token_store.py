@@ -18,6 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,18 +95,15 @@ class Codes:
 class CorpusEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    A byte-level BPE tokenizer always starts a new piece at a single space
-    between two visible characters, so a text may be cut there and its parts
-    encoded apart. Arrow finds the distinct parts of a batch; their ids are
+    A byte-level BPE tokenizer always starts a new piece at some places, such
+    as a single space between two visible characters, so a text may be cut
+    there and its parts encoded apart. Arrow finds the distinct parts of a batch; their ids are
     remembered for the next batches of the same worker.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -113,21 +111,28 @@ class CorpusEncoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
+    def _forget_beyond(self, size: int) -> None:
+        """Keep the words met first, among which are the frequent ones."""
+        while len(self.known) > size:
+            self.known.popitem()
+        self.ends = self.ends[:len(self.known) + 1]
+        self.ids = self.ids[:self.ends[-1]]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         data, at = text_buffers(texts)
-        starts = np.union1d(at[:-1][np.diff(at) > 0], part_starts(data))
+        begins_here = np.zeros(len(data) + 1, bool)
+        begins_here[at] = True
+        begins_here[part_starts(data)] = True
+        starts = np.flatnonzero(begins_here[:-1])
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
         distinct = parts.dictionary.to_pylist()
-        if len(self.known) > CACHE_WORDS:
-            self.forget()
         self._learn([w for w in distinct if w not in self.known])
         number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         number = number[parts.indices.to_numpy()]
@@ -135,18 +140,26 @@ class CorpusEncoder:
         lengths = self.ends[number + 1] - begins
         done = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(done[-1]) + np.repeat(begins - done[:-1], lengths)]
+        self._forget_beyond(CACHE_WORDS)
         return ids, np.diff(done[np.searchsorted(starts, at)])
 
 
 def part_starts(data: np.ndarray) -> np.ndarray:
-    """Positions of single spaces between visible characters: ASCII, or of the two-byte letters."""
+    """Positions at which the tokenizer starts a new piece, whatever surrounds them.
+
+    Single spaces and newlines between visible characters (ASCII, or two-byte
+    letters), what follows such a newline, and points and commas after a letter.
+    """
     if len(data) < 3:
         return np.zeros(0, np.int64)
     visible = (data > 32) & (data < 127)
-    letter = (data >= 0xC3) & (data <= 0xDF)
-    spaces = np.flatnonzero(data[1:-1] == 32) + 1
-    before = visible[spaces - 1] | (letter[spaces - 2] & (spaces > 1) & (data[spaces - 1] > 127))
-    return spaces[before & (visible[spaces + 1] | letter[spaces + 1])]
+    lead = (data >= 0xC3) & (data <= 0xDF)
+    ends = visible.copy()  # a visible character ends here
+    ends[1:] |= lead[:-1]
+    blank = np.flatnonzero(ends[:-2] & ((data[1:-1] == 32) | (data[1:-1] == 10)) & (visible[2:] | lead[2:])) + 1
+    letter = (data | 32) - np.uint8(97) < 26
+    stop = np.flatnonzero(letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))) + 1
+    return np.concatenate([blank, blank[data[blank] == 10] + 1, stop])
 
 
 @cache
