@@ -36,6 +36,8 @@ from langpulse.sources.tables import read_table
 BAND = 1.5
 #: Share of sets that may leave so many segments empty that they need keys for empty ones, too.
 RARE = 1e-6
+#: Most segments for each element that may differ.
+MOST_SEGMENTS = 40
 #: Elements and documents in a part of a block.
 PART_ELEMENTS, PART_DOCS = 400_000, 1500
 
@@ -67,11 +69,15 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
 
 
 def segments_for(differing: int, size: int) -> int:
-    """The fewest segments, of which a set of that size rarely fills no more than ``differing``."""
+    """The fewest segments, of which a set of that size rarely fills no more than ``differing``.
+
+    Sets that may differ in most of their elements have no such number; they
+    take MOST_SEGMENTS per differing element and keys for empty segments.
+    """
     if differing < 2:
         return 1 - differing
     n = differing + 1
-    while lgamma(n + 1) - lgamma(differing + 1) - lgamma(n - differing + 1) + size * log(differing / n) > log(RARE):
+    while n < MOST_SEGMENTS * differing and lgamma(n + 1) - lgamma(differing + 1) - lgamma(n - differing + 1) + size * log(differing / n) > log(RARE):
         n += 1
     return n
 
