@@ -16,8 +16,19 @@ from langpulse.functions.values import to_integer
 
 
 def json_object_map(json_text: Column) -> Column:
-    """Top-level key/value text of a JSON object; NULL when not an object."""
-    return F.from_json(json_text, T.MapType(T.StringType(), T.StringType()))
+    """Top-level key/value text of a JSON object; NULL when the text is anything but one object."""
+    return one_json_value(json_text, T.MapType(T.StringType(), T.StringType()))
+
+
+def one_json_value(json_text: Column, data_type: T.DataType) -> Column:
+    """The text parsed as one JSON value of that type, else NULL.
+
+    Read as the only element of an array, text that goes on after the value
+    does not pass.
+    """
+    wrapped = F.concat(F.lit("["), json_text, F.lit("]"))
+    values = F.from_json(wrapped, T.ArrayType(data_type), {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
 
 
 def field_ci(fields: Column, name: str) -> Column:

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.functions.mercator import pixel_x, pixel_y, usable_point
-from langpulse.operators.sizing import small_side
 
 MAP_ZOOMS = list(range(0, 19))  # zoom levels 0..18 that the map offers
 
 
 def geocode(summary: DataFrame, coords: DataFrame, on: str = "country") -> DataFrame:
     """Country rows with the centroid of the exactly same name; unknown names keep NULLs."""
-    lookup = small_side(coords.select(F.col("country").alias(on), "lat", "lng"))
+    lookup = coords.select(F.col("country").alias(on), "lat", "lng")
     return summary.join(lookup, on, "left")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, name: str,
-                              rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per group (relative error ~rsd)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, name: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per group; exact in effect for small groups, within 1% for large ones."""
+    sketch = F.hll_sketch_agg(value, F.lit(log2_buckets))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
 def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, k: int | None = None,

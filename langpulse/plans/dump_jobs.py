@@ -110,12 +110,12 @@ def publish_dumps(post_lines: DataFrame, user_lines: DataFrame, out: str, join_i
             F.current_timestamp().alias("timestamp"), "source", F.lit(None).cast("string").alias("line"),
             "owner_key", "tags", "location",
         ))
-    outputs.write.mode("overwrite").partitionBy("output", "topic").parquet(out)
+    outputs.write.mode("append").partitionBy("output", "topic").parquet(out)
 
 
-def dump_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes both dumps as topic messages; returns the published messages."""
-    out = run_dir(spark, "dump_to_topics")
+def dump_to_topics(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Appends both dumps to the topics under ``out``, a new folder by default; returns all their messages."""
+    out = out or run_dir(spark, "dump_to_topics")
     publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out)
     return spark.read.parquet(f"{out}/output=topics").select(
         "topic", "line_id", F.col("value").cast("string").alias("value")

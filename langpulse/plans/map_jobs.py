@@ -20,7 +20,7 @@ def heat_grid(spark: SparkSession, tables_dir: str, zoom: int = 2) -> DataFrame:
 def write_heat_tiles(markers: DataFrame, folder: str) -> None:
     """One grid table for every map zoom, partitioned by zoom for tile serving."""
     grid = geo.heat_grid(markers, zooms=geo.MAP_ZOOMS, max_zoom=18, cell_px=20, cap=1.0)
-    grid.repartition("zoom").write.mode("overwrite").partitionBy("zoom").parquet(folder)
+    grid.repartitionByRange("zoom", "cell_x", "cell_y").write.mode("overwrite").partitionBy("zoom").parquet(folder)
 
 
 def heat_grid_all_zooms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +11,7 @@ from langpulse.operators import profiles as OP
 from langpulse.operators.graph import connected_components, pagerank, vertices_and_links
 from langpulse.operators.model import score_profiles
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA, export_name
-from langpulse.session import materialize, run_dir
+from langpulse.session import materialize, path_exists, run_dir
 from langpulse.sinks.csv_export import read_csv, write_csv
 from langpulse.sources import profiles as SP
 from langpulse.sources.tables import read_table
@@ -60,22 +59,22 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str) -> DataFr
     same table. The merged rows are written to the shared folder before the
     table folder is replaced, so the write never reads what it replaces.
     """
-    try:
-        current = spark.read.parquet(table)
-        merged = OP.latest_per_id(current.unionByName(updates))
-    except AnalysisException:
-        merged = OP.latest_per_id(updates)
+    if path_exists(spark, table):
+        updates = spark.read.parquet(table).unionByName(updates)
+    merged = OP.latest_per_id(updates)
     materialize(merged, "profile-merge").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
-def profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = run_dir(spark, "profile_latest") + "/users"
-    return upsert_latest(spark, flatten_users(spark, tables_dir), table)
+def profile_latest(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the profile dump into the users table at ``table``; a new one by default."""
+    return upsert_latest(spark, flatten_users(spark, tables_dir), table or run_dir(spark, "profile_latest") + "/users")
 
 
-def _latest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return OP.latest_per_id(profile_scan(spark, tables_dir))
+def _latest_scan(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Each developer's latest profile; given ``columns``, only those are shuffled."""
+    profiles = profile_scan(spark, tables_dir)
+    return OP.latest_per_id(profiles.select("line_no", "id", "updated_at", *columns) if columns else profiles)
 
 
 def language_commit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def language_commit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = _latest_scan(spark, tables_dir)
+    latest = _latest_scan(spark, tables_dir, "location", "repo_list")
     repos = latest.select("line_no", "id", "location", F.explode("repo_list").alias("r")).filter(
         F.col("r.language").isNotNull()
     )
@@ -132,10 +131,10 @@ def export_tables(profiles: DataFrame, folder: str, cache: bool = True) -> None:
         profiles.unpersist()
 
 
-def profile_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the three flat tables as CSV; returns the flattened users."""
+def profile_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Export the three flat tables as CSV under ``out``, replacing an earlier export; returns the flattened users."""
     lines = read_table(spark, tables_dir, "profile_dump")
-    out = run_dir(spark, "profile_csv_export")
+    out = out or run_dir(spark, "profile_csv_export")
     parsed = SP.parse_profiles(lines).persist(StorageLevel.MEMORY_AND_DISK)
     parsed.filter(~F.col("readable")).select("line_no", "line").write.mode("overwrite").parquet(f"{out}/rejects")
     profiles = parsed.filter("readable").select("line_no", *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS])
@@ -151,7 +150,12 @@ USERS_TABLE_SCHEMA = T.StructType(
 
 
 def define_users_table(spark: SparkSession, folder: str, name: str = "users") -> None:
-    """Drop any earlier definition of the table (never its files) and define it over ``folder``."""
+    """Drop any earlier definition of the table (never its files) and define it over ``folder``.
+
+    A table that owns its files is refused, as dropping it would delete them.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USERS_TABLE_SCHEMA.fields)
     spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -219,13 +223,20 @@ def read_users_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, USERS_TABLE_SCHEMA)
 
 
+def stored_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The follower graph's vertices and links, from one parse of the dump."""
+    lists = materialize(_latest_scan(spark, tables_dir, "follower_list", "following_list"), "follower-lists")
+    vertices, links = vertices_and_links(lists)
+    return materialize(vertices, "follower-vertices"), materialize(links, "follower-links")
+
+
 def follower_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
+    vertices, links = stored_graph(spark, tables_dir)
     return connected_components(vertices, links)
 
 
 def follower_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vertices, links = vertices_and_links(_latest_scan(spark, tables_dir))
+    vertices, links = stored_graph(spark, tables_dir)
     return pagerank(vertices, links)
 
 

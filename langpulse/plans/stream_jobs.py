@@ -17,7 +17,7 @@ from langpulse.sources.tables import read_table_stream, table_path
 from langpulse.sources.topics import read_topic
 from langpulse.streaming import dump_ingest, log_relay, weekly_trend
 from langpulse.streaming.activity_stream import start_activity_stream
-from langpulse.streaming.common import run_to_end
+from langpulse.streaming.common import FILES_PER_TRIGGER, run_to_end
 from langpulse.streaming.replay import replay
 from langpulse.streaming.running_counts import (
     activity_stream_rows, current_location_counts, current_tag_counts, start_changelog, tag_changelog,
@@ -89,7 +89,8 @@ def dump_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "weekly_tag_trend")
-    questions = read_topic(spark, table_path(tables_dir, "question_records"), stream=True)
+    questions = read_topic(spark, table_path(tables_dir, "question_records"), stream=True,
+                           max_files_per_trigger=FILES_PER_TRIGGER)
     run_to_end(weekly_trend.start_weekly_trend(spark, questions, f"{out}/weeks", f"{out}/checkpoint"))
     return weekly_trend.current_weekly_trend(spark, f"{out}/weeks")
 

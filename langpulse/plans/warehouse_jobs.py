@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,44 +23,22 @@ def import_table(spark: SparkSession, source: DataFrame, folder: str) -> DataFra
     return read_csv(spark, folder, source.schema, header=False)
 
 
-def employee_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the whole employees table into a folder of comma-delimited text files."""
+def employee_import(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Copy the whole employees table into ``out``, a folder of comma-delimited text files; a new one by default."""
     source = read_table(spark, tables_dir, "employees")
-    return import_table(spark, source, run_dir(spark, "employee_import") + "/employees")
+    return import_table(spark, source, out or run_dir(spark, "employee_import") + "/employees")
 
 
 class RefusedStatement(ValueError):
     """A statement that would change data or tables, or an ambiguous result."""
 
 
-_CHANGING = {
-    "ALTER", "ANALYZE", "CACHE", "CLEAR", "COMMENT", "CREATE", "DELETE", "DROP", "EXPORT", "GRANT",
-    "IMPORT", "INSERT", "LOAD", "LOCK", "MERGE", "MSCK", "OPTIMIZE", "OVERWRITE", "REFRESH", "REPAIR",
-    "REPLACE", "RESET", "REVOKE", "SET", "TRUNCATE", "UNCACHE", "UNSET", "UPDATE", "USE", "VACUUM", "ADD",
-    "CALL", "DECLARE", "EXECUTE",
-}  # statement words that create, change, insert, drop or reconfigure
-_READING_STARTS = {"SELECT", "WITH", "VALUES", "TABLE", "FROM", "(", "SHOW", "DESCRIBE", "DESC", "EXPLAIN"}
-
-
-def _words(sql: str) -> list[str]:
-    no_comments = re.sub(r"--[^\n]*|/\*.*?\*/", " ", sql, flags=re.S)
-    no_strings = re.sub(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`", " x ", no_comments)
-    return re.findall(r"[A-Za-z_][A-Za-z_0-9]*|\(|;", no_strings)
-
-
-def check_read_only(sql: str) -> None:
-    """Refuse, before anything runs, a statement that is not a single read-only query."""
-    words = _words(sql)
-    if not words:
-        raise RefusedStatement("empty statement")
-    trailing = words[:-1] if words[-1] == ";" else words
-    if ";" in trailing:
-        raise RefusedStatement("only one statement is allowed")
-    if words[0].upper() not in _READING_STARTS:
-        raise RefusedStatement(f"only queries are allowed, not {words[0].upper()}")
-    changing = sorted({w.upper() for w in words} & _CHANGING)
-    if changing:
-        raise RefusedStatement(f"statement would change data or tables ({', '.join(changing)})")
+def check_read_only(spark: SparkSession, sql: str) -> None:
+    """Refuse, before anything runs, whatever Spark's own grammar does not read as one query."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(sql.strip().removesuffix(";"))
+    except ParseException as e:
+        raise RefusedStatement(f"only a single query is allowed: {e}") from e
 
 
 def register_profile_tables(spark: SparkSession, profiles: DataFrame) -> None:
@@ -82,7 +59,7 @@ def to_records(result: DataFrame) -> DataFrame:
 def run_sql(spark: SparkSession, query: str | None = None, args: dict | None = None) -> DataFrame:
     """The caller's read-only query as JSON records; the default is ten rows of users."""
     sql = query or "SELECT * FROM users LIMIT 10"
-    check_read_only(sql)
+    check_read_only(spark, sql)
     return to_records(spark.sql(sql, args) if args else spark.sql(sql))
 
 

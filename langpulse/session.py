@@ -66,6 +66,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/langpulse/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 

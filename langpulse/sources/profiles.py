@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from langpulse.functions.json_fields import json_object_map
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
 _SCHEMA_WITH_CORRUPT = T.StructType(PROFILE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
@@ -16,15 +17,15 @@ def parse_profiles(lines: DataFrame, line_no: str = "line_no", line: str = "line
 
     A line whose fields merely have unexpected types is still a profile (those
     fields are NULL); only text that is not a JSON object is unreadable. The
-    costlier object test runs only on the lines the parser flagged.
+    test for one whole object is a second, shallow parse.
     """
     parsed = lines.select(
         F.col(line_no).alias("line_no"), F.col(line).alias("line"),
-        F.from_json(F.col(line), _SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt"}).alias("p"),
+        F.from_json(F.col(line), _SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}).alias("p"),
     )
-    readable = F.when(F.col("p").isNull(), False).when(
-        F.col("p._corrupt").isNull(), True
-    ).otherwise(F.json_object_keys(F.col("line")).isNotNull())
+    # The parser stops after the first object, so a line must also end with one.
+    whole = json_object_map(F.col("line")).isNotNull()
+    readable = F.when(F.col("p").isNull(), False).otherwise(whole)
     # One-row generator: filters on readable run after the single parse.
     return parsed.select(F.inline(F.array(F.struct("line_no", "line", "p", readable.alias("readable")))))
 

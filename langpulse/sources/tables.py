@@ -24,7 +24,7 @@ def stream_path(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 200) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

@@ -43,7 +43,9 @@ def wrapper_line(line: Column, root: str) -> Column:
 
 
 def _row_shape(line: Column) -> Column:
-    return line.rlike(r"^\s*<row[\s/>].*(/>|</row>)\s*$")
+    """Exactly one row element that has attributes only."""
+    attribute = rf"""\s++{_NAME}\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+    return line.rlike(rf"^\s*+<row(?:{attribute})*+\s*+(?:/>|>\s*+</row\s*+>)\s*+\z")
 
 
 def _exact_value(line: Column, name: str) -> Column:

@@ -1,8 +1,9 @@
 """The continuous activity join: users and questions within 7 days, stored as a topic.
 
-Both topics are read from their earliest record. Watermarks on record time
-let Spark expire join state; their delay exceeds the largest disorder in the
-input, so no record is dropped as late. The output is appended to the
+Both topics are read from their earliest record, and by default no record is
+too late: the join keeps the few typed fields of every record in RocksDB. With
+a stated lateness, state expires, and a run that had to leave out a later
+record fails. The output is appended to the
 activity topic (NULL keys) by the exactly-once file sink with a checkpoint,
 so a restart neither repeats nor loses a row.
 """
@@ -17,15 +18,14 @@ from langpulse.operators.activity import activity
 from langpulse.schemas import ACTIVITY_COLUMNS
 from langpulse.sources.topics import open_topic, typed_question_stream, typed_user_stream
 from langpulse.streaming.common import (
-    DEFAULT_LATENESS_DAYS, start_query, topic_writer, use_rocksdb_state, with_trigger,
+    FILES_PER_TRIGGER, start_query, topic_writer, use_rocksdb_state, with_lateness, with_trigger,
 )
 
 
-def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS,
+def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int | None = None,
                      within_days: int = 7) -> DataFrame:
     """Activity messages (key, value, timestamp) from typed user and question streams."""
-    delay = f"{int(lateness_days)} days"
-    act = activity(users.withWatermark("record_ts", delay), questions.withWatermark("record_ts", delay), within_days)
+    act = activity(with_lateness(users, lateness_days), with_lateness(questions, lateness_days), within_days)
     return act.select(
         F.lit(None).cast("binary").alias("key"),
         F.to_json(F.struct(*ACTIVITY_COLUMNS)).cast("binary").alias("value"),
@@ -34,8 +34,8 @@ def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int
 
 
 def start_activity_stream(spark: SparkSession, users_topic: str, questions_topic: str, activity_topic: str,
-                          checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
-                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          checkpoint: str, lateness_days: int | None = None,
+                          max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = True,
                           processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the join. Topic locations are folders or ``kafka://servers/topic``."""
     use_rocksdb_state(spark)

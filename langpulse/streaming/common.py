@@ -9,9 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from langpulse.session import ROCKSDB_PROVIDER
 from langpulse.sources.topics import kafka_location
 
-# Records may arrive up to 10 days out of time order; the watermark delay
-# must exceed that so that none is dropped as late.
-DEFAULT_LATENESS_DAYS = 12
+#: Files a stream takes into one micro-batch, so that a backlog is worked off in steps that survive a stop.
+FILES_PER_TRIGGER = 200
+
+
+def with_lateness(records: DataFrame, lateness_days: int | None, ts: str = "record_ts") -> DataFrame:
+    """``records`` with a watermark, if a lateness is given.
+
+    A watermark lets Spark drop old state, and with it every record that comes
+    later than stated. Without one all records count, whatever their order.
+    """
+    return records if lateness_days is None else records.withWatermark(ts, f"{int(lateness_days)} days")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -33,6 +41,9 @@ def run_to_end(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+        dropped = sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)
+        if dropped:
+            raise RuntimeError(f"{dropped} rows came later than the stated lateness and were left out")
 
 
 def topic_writer(records: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:

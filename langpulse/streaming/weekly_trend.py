@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from langpulse.functions.tags import explode_tags
 from langpulse.sinks.changelog import latest_values
 from langpulse.sources.topics import typed_question_stream
-from langpulse.streaming.common import DEFAULT_LATENESS_DAYS, use_rocksdb_state
+from langpulse.streaming.common import use_rocksdb_state
 from langpulse.streaming.running_counts import start_changelog
 
 # Weeks start on Mondays: 1970-01-05 is the first Monday after the epoch,
@@ -17,12 +17,15 @@ from langpulse.streaming.running_counts import start_changelog
 WEEK_OFFSET = "4 days"
 
 
-def weekly_mentions(questions: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    """Tag occurrences per 7-day window of record time, start included, end excluded."""
+def weekly_mentions(questions: DataFrame) -> DataFrame:
+    """Tag occurrences per 7-day window of record time, start included, end excluded.
+
+    The state is one count per week and tag, so it is kept for good and no
+    record is too late.
+    """
     occ = explode_tags(typed_question_stream(questions).select("record_ts", "Tags"), "Tags", "Tag")
     return (
-        occ.withWatermark("record_ts", f"{int(lateness_days)} days")
-        .groupBy(F.window("record_ts", "7 days", "7 days", WEEK_OFFSET).alias("w"), "Tag")
+        occ.groupBy(F.window("record_ts", "7 days", "7 days", WEEK_OFFSET).alias("w"), "Tag")
         .agg(F.count("*").alias("mentions"))
         .select(F.col("w.start").alias("week_start"), "Tag", "mentions")
     )
