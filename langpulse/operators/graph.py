@@ -113,5 +113,5 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tol:
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("id", "rank")
         if delta is None or delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
