@@ -5,7 +5,10 @@ by hash into segments. Two sets that differ in at most d elements can't differ
 in more than d segments, so with more segments than that they agree in one,
 and one key per segment finds them. How many segments a range of set sizes
 gets follows from its d and from the cost of a key: as few as possible, with
-so few elements missing a segment that agreement on nothing stays rare. Small
+so few elements missing a segment that agreement on nothing stays rare. Of its
+segments a set indexes the d + 1 with most elements, since a segment with one
+or two agrees wherever a phrase is shared. Both sets rank a segment they agree
+in alike, so the set that stops earlier in the ranking still finds one. Small
 sets that may differ in one element only are indexed whole, with each of their
 one-deletion neighbours.
 
@@ -49,10 +52,15 @@ class Band:
     number: int
     low: int  # smallest size of a partner
     high: int
-    differing: int  # most elements in which a pair may differ
+    differing: int  # most elements in which a set of the given size may differ from a partner
     segments: int  # 0: one-deletion neighbourhoods of the whole set
 
 
+def most_differing(size: int, high: int, percent: int) -> int:
+    """Most elements in which a set of that size differs from a similar one of at most ``high`` elements."""
+    return (100 - percent) * (size + min(high, 100 * size // percent)) // (100 + percent)
+
+
 @cache
 def bands_of(size: int, percent: int) -> tuple[Band, ...]:
     """The bands in which a set of that size may have a partner of the given similarity."""
@@ -63,21 +71,22 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
         if low > size:
             return tuple(found)
         if size <= high:
-            differing = (100 - percent) * 2 * high // (100 + percent)
-            found.append(Band(number, low, high, differing, segments_for(differing, low)))
+            sizes = {low, max(low, percent * high // 100), high}
+            found.append(Band(number, low, high, most_differing(size, high, percent), max(
+                segments_for(most_differing(high, high, percent), most_differing(s, high, percent), s) for s in sizes)))
         number, over = number + 1, high
 
 
-def segments_for(differing: int, size: int) -> int:
-    """The fewest segments, of which a set of that size rarely fills no more than ``differing``.
+def segments_for(most: int, differing: int, size: int) -> int:
+    """The fewest segments, over ``most``, of which a set of that size rarely fills no more than ``differing``.
 
     Sets that may differ in most of their elements have no such number; they
     take MOST_SEGMENTS per differing element and keys for empty segments.
     """
-    if differing < 2:
-        return 1 - differing
-    n = differing + 1
-    while n < MOST_SEGMENTS * differing and lgamma(n + 1) - lgamma(differing + 1) - lgamma(n - differing + 1) + size * log(differing / n) > log(RARE):
+    if most < 2:
+        return 1 - most
+    n = most + 1
+    while differing and n < MOST_SEGMENTS * most and lgamma(n + 1) - lgamma(differing + 1) - lgamma(n - differing + 1) + size * log(differing / n) > log(RARE):
         n += 1
     return n
 
@@ -94,9 +103,11 @@ def set_keys(values: np.ndarray, percent: int) -> np.ndarray:
         segment = (values % np.uint64(band.segments)).astype(np.int64)
         sums = np.zeros(band.segments, np.uint64)
         np.add.at(sums, segment, mix(values))
-        filled = np.bincount(segment, minlength=band.segments) > 0
-        chosen = np.flatnonzero(filled) if filled.sum() > band.differing else np.arange(band.segments)
-        keys.append(mix(sums[chosen] + mix(chosen.astype(np.uint64) + salt)))
+        held = np.bincount(segment, minlength=band.segments)
+        found = mix(sums + mix(np.arange(band.segments, dtype=np.uint64) + salt))
+        if np.count_nonzero(held) > band.differing:
+            found = found[np.lexsort((found, held))[-1 - band.differing:]]
+        keys.append(found)
     return np.concatenate(keys)
 
 
