@@ -42,27 +42,37 @@ def vertices_and_links(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable over undirected links.
 
-    Each round takes the smallest label among a vertex and its neighbours,
-    then jumps each label to its own label's label, which halves distances, so
-    the number of rounds is logarithmic in the component diameter. It ends
-    only when no label changes. Both tables should be stored, not computed.
+    Each round merges every vertex into the first of itself and its neighbours,
+    in the order of a hash, and keeps the links between merged vertices. The
+    hash makes chains of rising ids shrink as fast as other graphs, so the
+    links fall by a factor each round and the first rounds cost the most. It
+    ends when no link is left. Both tables should be stored, not computed.
     """
-    rounds = RoundTables(vertices.sparkSession, "components-rounds")
-    edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = materialize(edges.distinct(), "components-edges")
-    labels = vertices.select("id", F.col("id").alias("label"))
+    rounds = RoundTables(vertices.sparkSession, "components-links")
+    merges = []
     while True:
-        nbr = edges.join(labels, edges.src == labels.id).groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("nbr_label")
-        )
-        stepped = rounds.store(labels.join(nbr, "id", "left").select(
-            "id", F.least("label", F.coalesce("nbr_label", "label")).alias("label"), F.col("label").alias("old")
-        ))
-        if stepped.filter(F.col("label") != F.col("old")).isEmpty():
-            return stepped.select("id", F.col("label").alias("component"))
-        target = stepped.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        moved = stepped.select("label").distinct().join(target, "label").filter(F.col("next") < F.col("label"))
-        labels = rounds.store(join_by_label(stepped, moved).select("id", F.coalesce("next", "label").alias("label")))
+        links = rounds.store(links.filter("src != dst").select(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+        if links.isEmpty():
+            break
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy(F.col("src").alias("id")).agg(F.min_by("dst", F.xxhash64("dst")).alias("near"))
+        merged = materialize(first.select(
+            "id", F.when(F.xxhash64("near") < F.xxhash64("id"), F.col("near")).otherwise(F.col("id")).alias("label")
+        ), "components-merged")
+        merges.append(merged)
+        links = links.join(merged.toDF("src", "a"), "src").join(merged.toDF("dst", "b"), "dst").select(
+            F.col("a").alias("src"), F.col("b").alias("dst"))
+    if not merges:
+        return vertices.select("id", F.col("id").alias("component"))
+    labels = merges.pop()
+    while merges:
+        labels = join_by_label(merges.pop(), labels.toDF("label", "next")).select(
+            "id", F.coalesce("next", "label").alias("label"))
+    labels = materialize(labels, "components-labels")
+    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
+    found = join_by_label(labels, smallest).select("id", "component")
+    return vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def join_by_label(labels: DataFrame, facts: DataFrame) -> DataFrame:
