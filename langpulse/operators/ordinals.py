@@ -24,9 +24,9 @@ def _blocked(df: DataFrame, key: str, max_blocks: int) -> tuple[DataFrame, DataF
         return None
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / max_blocks))
     blocked = df.withColumn("_block", F.floor((F.lit(stats["hi"]) - F.col(key)) / F.lit(width)))
-    counts = blocked.groupBy("_block").agg(F.count("*").alias("_n"))
+    counts = blocked.groupBy("_block").agg(F.count("*").alias("_n"), F.min(key).alias("_low"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    offsets = counts.select("_block", "_low", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return blocked, offsets
 
 
@@ -36,7 +36,7 @@ def rank_from_end(df: DataFrame, key: str, name: str = "rank", limit: int | None
 
     ``key`` must be an integer column without repeats or NULLs. With
     ``limit``, only rows ranked 1..limit are kept, and blocks wholly beyond
-    the limit are dropped before any window runs. The input is read three
+    the limit are not read. The input is read three
     times (range, block counts, rows); ``materialize=True`` writes an
     expensive input to the shared folder first, so it is computed once.
     """
@@ -48,10 +48,12 @@ def rank_from_end(df: DataFrame, key: str, name: str = "rank", limit: int | None
     blocked, offsets = parts
     if limit is not None:
         offsets = offsets.filter(F.col("_before") < limit)
+        # A literal bound reaches the scan, which then skips the row groups of earlier blocks.
+        blocked = blocked.filter(F.col(key) >= F.lit(offsets.agg(F.min("_low")).first()[0]))
     local = F.row_number().over(Window.partitionBy("_block").orderBy(F.desc(key)))
     ranked = blocked.join(F.broadcast(offsets), "_block").withColumn(
         name, (F.col("_before") + local).cast("bigint")
-    ).drop("_block", "_before")
+    ).drop("_block", "_before", "_low")
     if limit is not None:
         ranked = ranked.filter(F.col(name) <= limit)
     return ranked

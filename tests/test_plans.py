@@ -2,6 +2,7 @@
 
 import pytest
 
+from langpulse.operators.ordinals import take_last
 from langpulse.plans import activity_jobs as A
 from langpulse.plans import dump_jobs as D
 from langpulse.plans import map_jobs as M
@@ -32,3 +33,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_join_is_keyed_by_user_and_week(spark, data_root):
     text = plan(A.activity_join(spark, f"{data_root}/sf0.01"))
     assert "u_bucket" in text and "q_bucket" in text
+
+
+def test_last_lines_are_filtered_in_the_scan(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS line_id", "cast(id AS string) AS line").write.parquet(str(tmp_path / "lines"))
+    last = take_last(spark.read.parquet(str(tmp_path / "lines")), 10)
+    assert "GreaterThanOrEqual(line_id,990)" in last._jdf.queryExecution().toString()
+    assert {r["line_id"]: r["rank"] for r in last.collect()} == {999 - i: i + 1 for i in range(10)}
+    assert take_last(spark.read.parquet(str(tmp_path / "lines")), 0).count() == 0
