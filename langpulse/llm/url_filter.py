@@ -1,6 +1,7 @@
 """Judge page addresses by path rules and by a sorted digest array of blocked sites.
 
-The blocked list is stored as two flat files: 64-bit xxhash keys in ascending
+Blocked sites are given as a list, or found among the hosts of all pages by
+the words in their names. The list is stored as flat files: 64-bit xxhash keys in ascending
 order, and the full strings in the same order. Tasks map the files into memory
 and look up whole batches by binary search; a hit counts only if the stored
 string is equal, so two sites with one digest are never confused.
@@ -17,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langpulse.sources.tables import read_table
@@ -31,8 +32,16 @@ PATH_RULES = (
     ("com/de/", "block"),
 )
 
-#: Sites whose pages are advertising or bait.
-BLOCKED_SITES = ("casino-win.example.com", "free-bets.example.com", "cheap-pills.example.com", "ads-track.example.com")
+#: Words that name a site of gambling, adult content, drug sales, advertising or bait, if they are a part of
+#: a host name on their own, between dots, hyphens, underscores or digits.
+SITE_WORDS = (
+    "ad", "ads", "adserver", "adservice", "advert", "adverts", "advertising", "banners?", "clickbait", "doubleclick",
+    "popups?", "popunder", "trackers?", "spam", "spammers?", "malware", "phishing", "warez", "bets?", "betting",
+    "bingo", "gambling", "jackpots?", "lottery", "lotto", "roulette", "slots?", "adults?", "camgirls?", "erotica?",
+    "escorts?", "hentai", "nude", "nudes", "sex", "sexy", "xxx", "pills?", "cialis", "levitra", "payday",
+)
+#: Words that say so anywhere in a name.
+SITE_STEMS = ("casino", "poker", "sportsbook", "porn", "viagra")
 
 #: A digest array is sent to every executor, so its list has a limit: about 1 GB of files.
 MAX_ENTRIES = 20_000_000
@@ -42,16 +51,19 @@ class DigestArray:
     """A set of strings in memory-mapped files, probed many at a time."""
 
     def __init__(self, folder: str, name: str):
-        self.keys = np.memmap(os.path.join(folder, f"{name}.keys"), np.uint64, "r")
-        self.ends = np.memmap(os.path.join(folder, f"{name}.ends"), np.int64, "r")
-        self.strings = np.memmap(os.path.join(folder, f"{name}.strings"), np.uint8, "r")
+        def mapped(part: str, kind: type) -> np.ndarray:
+            path = os.path.join(folder, f"{name}.{part}")
+            return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
+
+        self.keys, self.ends = mapped("keys", np.uint64), mapped("ends", np.int64)
+        self.strings = mapped("strings", np.uint8)
 
     @staticmethod
     def write(entries: Iterable[str], folder: str, name: str) -> list[str]:
         """Write the sorted files and return their paths; repeated entries count once."""
         keyed = sorted((xxhash.xxh64_intdigest(e.encode()), e.encode()) for e in set(entries))
-        if not 0 < len(keyed) <= MAX_ENTRIES:
-            raise ValueError(f"a digest array holds 1 to {MAX_ENTRIES} entries, not {len(keyed)}")
+        if len(keyed) > MAX_ENTRIES:
+            raise ValueError(f"a digest array holds up to {MAX_ENTRIES} entries, not {len(keyed)}")
         parts = {
             "keys": np.array([k for k, _ in keyed], np.uint64),
             "ends": np.cumsum([len(e) for _, e in keyed], dtype=np.int64),
@@ -70,6 +82,8 @@ class DigestArray:
         probe = np.array([xxhash.xxh64_intdigest(v) for v in raw], np.uint64)
         at = np.searchsorted(self.keys, probe)
         found = np.zeros(len(raw), bool)
+        if not len(self.keys):
+            return found
         for i in np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] == probe):
             j = int(at[i])
             while j < len(self.keys) and self.keys[j] == probe[i] and not found[i]:
@@ -96,7 +110,25 @@ def ship(spark: SparkSession, blocked: Iterable[str]) -> str:
     return name
 
 
-def judge_urls(pages: DataFrame, blocked: Iterable[str] = BLOCKED_SITES,
+def host_of_url() -> Column:
+    """The host in ``url``, A-Z lower-cased; empty if there is none."""
+    whole = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), F.lit(""))
+    return F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def sites_to_block(pages: DataFrame) -> list[str]:
+    """Sites among the hosts of ``pages`` (url) whose names hold one of ``SITE_WORDS`` or ``SITE_STEMS``.
+
+    A site starts at the part of the host that holds the word, so that its other hosts are covered too:
+    ``m.best-casino.com`` gives ``best-casino.com``.
+    """
+    word = rf"(?:[^.]*[-_0-9])?(?:{'|'.join(SITE_WORDS)})(?:[-_0-9][^.]*)?"
+    stem = rf"[^.]*(?:{'|'.join(SITE_STEMS)})[^.]*"
+    site = F.regexp_extract(host_of_url(), rf"(?:^|\.)((?:{word}|{stem})(?:\..*)?)$", 1)
+    return [r["site"] for r in pages.select(site.alias("site")).filter("site != ''").distinct().toLocalIterator()]
+
+
+def judge_urls(pages: DataFrame, blocked: Iterable[str],
                rules: tuple[tuple[str, str], ...] = PATH_RULES) -> DataFrame:
     """page_id, host, path, rule, verdict for every row of ``pages`` (page_id, url).
 
@@ -108,8 +140,7 @@ def judge_urls(pages: DataFrame, blocked: Iterable[str] = BLOCKED_SITES,
     domain above it is in ``blocked``. Repeated rows are judged alike.
     """
     name = ship(pages.sparkSession, blocked)
-    whole = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), F.lit(""))
-    host = F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = host_of_url()
     path = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
     fitting = F.lit(None).cast("string")
     said = F.lit(None).cast("string")
@@ -140,4 +171,5 @@ def judge_urls(pages: DataFrame, blocked: Iterable[str] = BLOCKED_SITES,
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page."""
-    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, sites_to_block(pages))
