@@ -23,7 +23,9 @@ PHONE = (r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-ANY = "|".join([EMAIL, IP, DATE, SOCIAL, PHONE, CARD])
+#: Card numbers as they are usually grouped; only these are looked for behind other digits.
+GROUPED = r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+OTHERS = "|".join([EMAIL, IP, DATE, SOCIAL, PHONE])
 #: A cheap first test: texts without any of these hold no match.
 HINT = r"@|[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9]"
 
@@ -77,6 +79,26 @@ def refill(value: Column, digits: Column) -> Column:
     return F.aggregate(letters(digits), F.regexp_replace(value, "[0-9]", "#"), put)
 
 
+def card_numbers(text: Column) -> Column:
+    """The card numbers in a text, also where an expiry date, a security code or other digits stand next to them.
+
+    From the start of a run of digits, the longest part that ends at a separator and has a correct check
+    digit counts, unless it cuts a number in the usual groups that starts later.
+    """
+    def correct(value: Column) -> Column:
+        return check_sum(F.regexp_replace(value, "[^0-9]", ""), 1) % 10 == 0
+
+    later = F.filter(F.regexp_extract_all(text, F.lit(rf"(?<=[0-9][ -])(?=({GROUPED}))"), 1), correct)
+    runs = F.regexp_extract_all(text, F.lit(rf"(?<![0-9][ -])(?=({CARD}))"), 1)
+
+    def longest(run: Column) -> Column:
+        parts = F.array(*[F.regexp_extract(run, rf"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(19, 12, -1)])
+        whole = lambda part: ~F.exists(later, lambda card: run.contains(card) & ~part.contains(card))
+        return F.get(F.filter(parts, lambda part: (part != "") & correct(part) & whole(part)), F.lit(0))
+
+    return F.array_distinct(F.concat(F.array_compact(F.transform(runs, longest)), later))
+
+
 def kind_of(value: Column) -> Column:
     """The kind of a match, or null if it isn't a valid one."""
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
@@ -123,15 +145,19 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     found. Repeated rows get the same result.
     """
     hit = F.col("text").rlike(HINT)
-    raw = F.when(hit, F.regexp_extract_all("text", F.lit(ANY), 0))
+    cards = F.when(hit & F.col("text").rlike(CARD), card_numbers(F.col("text")))
+    pattern = F.when(F.size("cards") > 0, F.concat(
+        F.lit(OTHERS + "|(?<![0-9])(?:"), F.array_join("cards", "|"), F.lit(")(?![0-9])"))).otherwise(OTHERS)
+    raw = F.when(hit, F.regexp_extract_all("text", F.col("pattern"), 0))
     judged = F.transform("raw", lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))
     hidden = F.transform("judged", lambda m: F.struct(m["kind"].alias("kind"), pseudonym(m["value"], m["kind"], key).alias("value")))
-    parts = F.split("text", ANY, -1)
+    parts = F.split("text", F.col("pattern"), -1)
     joined = F.concat(F.array_join(F.zip_with(
         F.slice(parts, 1, F.size("hidden")), "hidden", lambda p, m: F.concat(p, m["value"])), ""),
         F.element_at(parts, -1))
-    rows = docs.select("doc_id", "text", raw.alias("raw"))
-    some = rows.select("doc_id", "text", F.when(F.size("raw") > 0, F.col("raw")).alias("raw")).withColumn(
+    rows = docs.select("doc_id", "text", cards.alias("cards")).select("doc_id", "text", pattern.alias("pattern"))
+    rows = rows.select("doc_id", "text", "pattern", raw.alias("raw"))
+    some = rows.select("doc_id", "text", "pattern", F.when(F.size("raw") > 0, F.col("raw")).alias("raw")).withColumn(
         "judged", judged).withColumn("hidden", hidden)
     found = F.filter("hidden", lambda m: m["kind"].isNotNull())
     return some.select("doc_id", F.when(F.col("hidden").isNull(), F.col("text")).otherwise(joined).alias("text"),
