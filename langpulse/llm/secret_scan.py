@@ -41,8 +41,9 @@ NAME_SCORES = {
     "key": 1, "salt": 1,
 }
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%.*%|none|null|true|false|changeme|your.*|example.*|test)$")
-HINT = (r"(?i:passw|passphrase|pwd|secret|token|api_?key|credential|private_?key|access_?key|signing_?key"
-        r"|encryption_?key|auth|bearer)[\w.-]*+[\"'\]]*[ \t]*[:=]|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
+#: Names that are enough for a literal, with separators between any two letters, as ``name_score`` joins parts.
+HINT_NAMES = "|".join("[_.-]*+".join(name) for name, score in NAME_SCORES.items() if score > 1)
+HINT = rf"(?i:{HINT_NAMES})[\w.-]*+[\"'\]]*[ \t]*[:=]|AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}"
 
 
 def name_score(name: str) -> int:
