@@ -1,7 +1,7 @@
 """Line-first cleaning: drop bad lines, then documents that lose too much text.
 
-Every line is judged on its own: running text passes, menus, shouting, symbol
-soup and boilerplate fail. A document is kept if enough of its text is left,
+Running text passes, with its headings and lists; menus, lines without a
+sentence, shouting, symbol soup and boilerplate fail. A document is kept if enough of its text is left,
 and if it isn't too short or mostly repeats itself. All counts are array
 operations over the words and lines of an Arrow batch.
 """
@@ -24,6 +24,18 @@ BOILERPLATE = (
     r"(?i)all rights reserved|licensed under|cookie policy|privacy policy|terms of (use|service)|click here|sign (in|up)"
     r"|log ?in|subscribe|read more|skip to content|javascript|copyright|back to top|share (this|on)|lorem ipsum"
 )
+#: Ends of lines: of a sentence or a part of one, and of the words before a list.
+ENDED = r"[.!?…。！？।؟۔,;:{}][\"'»”’)\]*_]*\s*$"
+OPENS_LIST = r"[:：]\s*$"
+LIST_ITEM = r"^\s*(?:[-*+•–]|\d{1,3}[.)])\s"
+#: A sentence that ends within a line.
+SENTENCE = r"[.!?…。！？।؟۔][\"'»”’)\]]*\s+\S"
+#: This many lines in a row of up to so many words and characters, none ended like a sentence, are a menu.
+MENU_LINES, MENU_WORDS, MENU_CHARS = 3, 4, 40
+#: A longer line without a sentence end is a heading if it has up to this many words and a sentence follows.
+HEADING_WORDS = 15
+#: With more characters a word, a line is in a script without spaces, which may have no full stops.
+SPACED_CHARS = 15
 #: A line fails with more symbols or shouting marks than these shares of its words.
 MAX_SYMBOLS, MAX_SHOUTS = 0.25, 0.5
 #: Boilerplate phrases count in lines of up to this many words; longer lines are prose that mentions them.
@@ -62,6 +74,37 @@ def repeats(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def loose_lines(cells: pa.Array, owner: np.ndarray, n_words: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """Lines of menus, and longer lines that are no part of a sentence; not headings, nor lists within prose."""
+    out = np.zeros(len(cells), bool)
+    at = np.flatnonzero(n_words)
+    if not len(at):
+        return out
+    ended, opens, item, sentence = (pc.match_substring_regex(cells, p).to_numpy(zero_copy_only=False)[at]
+                                    for p in (ENDED, OPENS_LIST, LIST_ITEM, SENTENCE))
+    owner, n_words, n_chars, place = owner[at], n_words[at], n_chars[at], np.arange(len(at))
+    same = owner[1:] == owner[:-1]
+    prose = (ended | sentence) & (n_words > MENU_WORDS)
+    before = np.cumsum(prose) - prose
+    listed = item & (before > before[np.searchsorted(owner, owner)])
+
+    short = ~ended & (n_words <= MENU_WORDS) & (n_chars <= MENU_CHARS)
+    run = np.concatenate([[0], np.cumsum(~same | (short[1:] != short[:-1]))])
+    first = np.searchsorted(run, run)
+    introduced = (first > 0) & opens[first - 1] & (owner[first - 1] == owner)
+    menu = short & (np.bincount(run)[run] >= MENU_LINES) & ~introduced
+
+    # Sentences may go on in the next lines, up to an empty one.
+    block = np.concatenate([[0], np.cumsum(~same | (np.diff(at) > 1))])
+    last_end = np.full(block[-1] + 1, -1)
+    np.maximum.at(last_end, block, np.where(ended, place, -1))
+    heading = np.append(same & prose[1:], False) & (n_words <= HEADING_WORDS)
+    cut = (last_end[block] < place) & (n_words > MENU_WORDS) & (n_chars <= SPACED_CHARS * n_words) & ~sentence & ~heading
+    cut &= ~np.concatenate([[False], same & opens[:-1]])
+    out[at] = (menu | cut) & ~listed
+    return out
+
+
 def judge(column: pa.Array) -> dict[str, pa.Array]:
     """The result columns for one slice of texts."""
     n = len(column)
@@ -93,6 +136,7 @@ def judge(column: pa.Array) -> dict[str, pa.Array]:
     of_line = lambda counted: counted[ln.ends] - counted[ln.starts]
     failed = (of_line(symbols) > MAX_SYMBOLS * line_words) | (of_line(shouts) > MAX_SHOUTS * np.maximum(line_words, 2))
     failed |= boilerplate & (line_words <= BOILERPLATE_WORDS)
+    failed |= loose_lines(cells, line_owner, line_words, of_line(chars))
     failed &= line_words > 0
     lost = per_text(line_owner, line_words * failed)
 
