@@ -11,6 +11,8 @@ there are compared with it exactly.
 Windows are item-sized and start at any word. A window that holds an
 item with the allowed edits keeps a known number of its three-word runs,
 so windows with fewer runs that occur in any item are left out beforehand.
+Texts that are shorter than an item by no more than the allowed edits are
+compared whole with the items that share such runs.
 """
 
 from __future__ import annotations
@@ -83,13 +85,15 @@ def edit_distance(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SizeClass:
-    """All items of one length: their words, and their keys in ascending order."""
+    """All items of one length: their words, and their keys and three-word runs in ascending order."""
 
     length: int
     item_ids: np.ndarray
     items: np.ndarray
     keys: np.ndarray
     owners: np.ndarray
+    runs: np.ndarray
+    run_owners: np.ndarray
 
 
 class BenchmarkIndex:
@@ -105,9 +109,12 @@ class BenchmarkIndex:
             items = hashes[found.first[own][:, None] + np.arange(length)]
             keys = sampled_keys(items.ravel(), np.arange(len(own)) * length, int(length))
             order = np.argsort(keys, axis=None)
+            held = np.concatenate([shingles(item, 3) for item in items])
+            by_run = np.argsort(held, kind="stable")
             self.classes.append(SizeClass(int(length), np.array(item_ids)[own], items, keys.ravel()[order],
-                                          np.tile(np.arange(len(own)), len(keys))[order]))
-            run = np.unique(np.concatenate([shingles(item, 3) for item in items]))
+                                          np.tile(np.arange(len(own)), len(keys))[order], held[by_run],
+                                          np.repeat(np.arange(len(own)), length - 2)[by_run]))
+            run = np.unique(held)
             runs.append(run)
             masks.append(np.full(len(run), 1 << number % 63, np.int64))
         flat = np.concatenate([np.zeros(0, np.uint64), *runs])
@@ -135,8 +142,13 @@ class BenchmarkIndex:
             for part in np.array_split(starts, -(-len(starts) // 50_000) or 1):
                 for window, item, edits in self._matches(size, hashes, part):
                     text = int(np.searchsorted(found.first, window, "right")) - 1
-                    key, value = (text, int(size.item_ids[item])), (int(edits), int(window), size.length)
+                    start = int(window - found.first[text])
+                    key, value = (text, int(size.item_ids[item])), (int(edits), start, size.length)
                     best[key] = min(best.get(key, value), value)
+            for text, item, edits in self._short_matches(size, hashes, runs, own, found.first):
+                key = int(text), int(size.item_ids[item])
+                value = int(edits), 0, int(found.first[text + 1] - found.first[text])
+                best[key] = min(best.get(key, value), value)
         return [(text, item, start, length, edits) for (text, item), (edits, start, length) in sorted(best.items())]
 
     @staticmethod
@@ -151,6 +163,28 @@ class BenchmarkIndex:
         known = np.searchsorted(hits, starts + length - 2) - np.searchsorted(hits, starts)
         return starts[known >= max(1, length - 2 - 4 * allowed(length))]
 
+    @staticmethod
+    def _short_matches(size: SizeClass, hashes: np.ndarray, runs: np.ndarray, hits: np.ndarray,
+                       first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and edits for texts that are shorter than the items by no more than the allowed edits."""
+        text = np.searchsorted(first, hits, "right") - 1
+        n_words = first[text + 1] - first[text]
+        # A run that reaches into the next text is none of this one.
+        short = (n_words < size.length) & (n_words >= size.length - allowed(size.length)) & (hits + 3 <= first[text + 1])
+        hits, text = hits[short], text[short]
+        low, high = np.searchsorted(size.runs, runs[hits]), np.searchsorted(size.runs, runs[hits], "right")
+        counts = high - low
+        item = size.run_owners[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]
+        pairs, shared = np.unique(np.repeat(text, counts) * len(size.items) + item, return_counts=True)
+        pairs = pairs[shared >= max(1, size.length - 2 - 4 * allowed(size.length))]
+        for part in np.array_split(pairs, -(-len(pairs) // 20_000) or 1):
+            text, item = part // len(size.items), part % len(size.items)
+            place = first[text][:, None] + np.arange(size.length)
+            inside = place < first[text + 1][:, None]
+            edits = edit_distance(size.items[item], np.where(inside, hashes[np.minimum(place, len(hashes) - 1)], np.uint64(0)))
+            near = edits <= allowed(size.length)
+            yield from zip(text[near], item[near], edits[near], strict=True)
+
     @staticmethod
     def _matches(size: SizeClass, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         if not len(starts):
@@ -176,7 +210,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id and text. An item is found if at most a fifth
     of its words are changed, added or left out. The item-sized window nearest
-    to it is reported, the first of equals. Null and empty texts hold nothing,
+    to it is reported, the first of equals, or the whole text if that is shorter. Null and empty texts hold nothing,
     and items of fewer than 8 words are not looked for. Repeated documents give
     repeated rows. Items go to the tasks in blocks of bounded size.
     """
