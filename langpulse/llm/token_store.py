@@ -18,7 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ END_ID = 2
 #: Ids in a block, beyond which a new one starts; a longer document has a block of its own.
 BLOCK_IDS = 1 << 16
 RANK_STEP = 512
+#: Text bytes encoded at once; a worker needs about twenty times as much memory for them.
+SLICE_BYTES = 1_000_000
 #: Words whose ids a worker remembers at a time.
 CACHE_WORDS = 400_000
 
@@ -132,9 +134,11 @@ class CorpusEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.known])
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        number = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(number < 0)
+        number[new] = len(self.known) + np.arange(len(new))
+        self._learn(distinct[new].tolist())
         number = number[parts.indices.to_numpy()]
         begins = self.ends[number]
         lengths = self.ends[number + 1] - begins
@@ -182,23 +186,24 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition.value)
         shard, block = TaskContext.get().partitionId(), 0
-        held_docs, held_ids, held_sizes, held = [], [], [], 0
+        held_docs, held_ids, held_sizes, held, before = [], [], [], 0, 0
 
         def row():
             return pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int64()),
                 "doc_ids": pa.array([held_docs], pa.list_(pa.int64())),
                 "sizes": pa.array([held_sizes], pa.list_(pa.int64())), "n_ids": pa.array([held], pa.int64()),
+                "before": pa.array([before], pa.int64()),
                 "codes": pa.array([pack(np.concatenate(held_ids))], pa.binary())})
 
-        for part in slices(batches, limit=4_000_000):
+        for part in slices(batches, limit=SLICE_BYTES):
             ids, sizes = encoder.encode(part.column("text"))
             ends = np.cumsum(sizes)
             for doc_id, begin, end in zip(part.column("doc_id").to_pylist(), ends - sizes, ends, strict=True):
                 size = int(end - begin) + 1
                 if held and held + size > BLOCK_IDS:
                     yield row()
-                    block += 1
+                    block, before = block + 1, before + held
                     held_docs, held_ids, held_sizes, held = [], [], [], 0
                 held_docs.append(doc_id)
                 held_ids += [ids[begin:end], np.array([end_id], np.uint32)]
@@ -209,21 +214,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "text")
-    ordered.mapInArrow(encode, "shard int, block long, doc_ids array<long>, sizes array<long>, n_ids long, codes binary"
+    ordered.mapInArrow(encode, "shard int, block long, doc_ids array<long>, sizes array<long>, n_ids long, before long, codes binary"
                        ).write.option("compression", "zstd").parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The stored blocks with ``start``: the number of ids in all blocks before."""
+    """The stored blocks with ``start``: the number of ids in all blocks before.
+
+    A block knows the ids before it in its shard. Only the shards' totals are
+    summed up and sent to all tasks: one row for each task that wrote the table.
+    """
     blocks = spark.read.parquet(path)
     in_order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
-        F.col("shard").alias("s"), F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("shard_start"))
-    in_shard = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(in_shard), F.lit(0)).alias("before"))
-    starts = starts.join(shards, F.col("shard") == F.col("s")).select(
-        "shard", "block", (F.col("shard_start") + F.col("before")).alias("start"))
-    return blocks.join(starts, ["shard", "block"])
+        "shard", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("shard_start"))
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("before"))
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
