@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weekly_location_tag_trend": activity_jobs.weekly_location_tag_trend,
     "tag_location_counts_by_reputation": activity_jobs.tag_location_counts_by_reputation,
     "first_seen_tags_by_location": activity_jobs.first_seen_tags_by_location,
+    "question_author_snapshot": activity_jobs.question_author_snapshot,
     "approx_active_users_per_location": activity_jobs.approx_active_users_per_location,
     "approx_top_tags": activity_jobs.approx_top_tags,
     "approx_view_quantiles_by_tag": activity_jobs.approx_view_quantiles_by_tag,

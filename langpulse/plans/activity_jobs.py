@@ -9,6 +9,7 @@ from langpulse.functions.json_fields import encode_json
 from langpulse.functions.tags import explode_tags
 from langpulse.operators import activity as A
 from langpulse.operators import geo
+from langpulse.operators.as_of import latest_before
 from langpulse.operators.sketches import approx_distinct_per_group, heavy_hitters, quantiles_per_group
 from langpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
 from langpulse.sources.tables import read_table, table_path
@@ -173,3 +174,19 @@ def first_seen_tags_by_location(spark: SparkSession, tables_dir: str) -> DataFra
     return weekly.groupBy("USERLOCATION", "Tag").agg(
         F.min("week_start").alias("first_week"), F.sum("mentions").alias("mentions")
     )
+
+
+def question_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each question once, with its author's reputation and location as last published when it was asked.
+
+    A redelivered question counts by its first record. Questions whose author
+    was not yet published, or is unknown, keep NULL author fields.
+    """
+    first = F.struct("record_ts", "partition", "offset")
+    questions = questions_stream(spark, tables_dir).filter(F.col("Id").isNotNull()).groupBy("Id").agg(
+        F.min_by(F.struct("record_ts", "OwnerUserId", "Tags"), first).alias("q"))
+    questions = questions.select(F.col("Id").alias("question_id"), "q.record_ts", F.col("q.OwnerUserId").alias("user_id"), "q.Tags")
+    authors = users_stream(spark, tables_dir).withColumnRenamed("Id", "user_id").drop("LastAccessDate")
+    found = latest_before(questions, authors, "user_id", "record_ts", ["partition", "offset"])
+    return found.select("question_id", F.col("record_ts").alias("question_ts"), "user_id", "Tags",
+                        F.col("record.record_ts").alias("author_ts"), "record.Reputation", "record.Location")

@@ -133,3 +133,11 @@ SELECT USERLOCATION, band, Tag, count(*) AS TagCount FROM p WHERE Tag <> '' GROU
 
 FIRST_SEEN_TAGS_BY_LOCATION_SQL = f"""WITH weekly AS ({WEEKLY_LOCATION_TAG_TREND_SQL})
 SELECT USERLOCATION, Tag, min(week_start) AS first_week, sum(mentions) AS mentions FROM weekly GROUP BY 1, 2"""
+
+QUESTION_AUTHOR_SNAPSHOT_SQL = f"""WITH u AS ({TYPED_USER_STREAM_SQL}),
+q AS (SELECT * FROM ({TYPED_QUESTION_STREAM_SQL}) WHERE Id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY Id ORDER BY record_ts, "partition", "offset") = 1)
+SELECT q.Id AS question_id, q.record_ts AS question_ts, q.OwnerUserId AS user_id, q.Tags,
+       u.record_ts AS author_ts, u.Reputation, u.Location
+FROM q LEFT JOIN u ON u.Id = q.OwnerUserId AND u.record_ts <= q.record_ts
+QUALIFY row_number() OVER (PARTITION BY q.Id ORDER BY u.record_ts DESC NULLS LAST, u."partition" DESC, u."offset" DESC) = 1"""

@@ -40,6 +40,7 @@ CHECKS = [
     (A.weekly_location_tag_trend, AS.WEEKLY_LOCATION_TAG_TREND_SQL),
     (A.tag_location_counts_by_reputation, AS.TAG_LOCATION_COUNTS_BY_REPUTATION_SQL),
     (A.first_seen_tags_by_location, AS.FIRST_SEEN_TAGS_BY_LOCATION_SQL),
+    (A.question_author_snapshot, AS.QUESTION_AUTHOR_SNAPSHOT_SQL),
 ]
 
 
