@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "running_location_counts": stream_jobs.running_location_counts,
     "running_tag_location_counts": stream_jobs.running_tag_location_counts,
     "dump_incremental_ingest": stream_jobs.dump_incremental_ingest,
+    "dump_to_running_counts": stream_jobs.dump_to_running_counts,
     "weekly_tag_trend": stream_jobs.weekly_tag_trend,
 }
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langpulse.functions.tags import distinct_tags
-from langpulse.operators import activity as A
+from langpulse.functions.tags import distinct_tags, explode_tags
 from langpulse.operators import posts as P
 from langpulse.operators.ordinals import attach_from_end, take_last
 from langpulse.schemas import POST_FIELDS, USER_FIELDS
@@ -14,7 +13,7 @@ from langpulse.session import run_dir
 from langpulse.sinks.topics import publish, read_published
 from langpulse.sources import xml_dump as X
 from langpulse.sources.tables import read_table
-from langpulse.streaming.dump_ingest import dump_outputs
+from langpulse.streaming.dump_flow import dump_topic, publish_dumps, read_dump_log
 
 LEGACY_LAST_LINES = 100_000  # lines the older producer took from the end of each dump
 
@@ -80,46 +79,12 @@ def _publish_and_read(spark: SparkSession, job: str, messages: DataFrame, reject
     )
 
 
-def publish_dumps(post_lines: DataFrame, user_lines: DataFrame, out: str, join_input: bool = False) -> None:
-    """One pass over each dump: messages land in ``out/output=topics/topic=<name>``, rejects in
-    ``out/output=rejects``.
-
-    Every non-wrapper line is parsed once and becomes either a message or a
-    reject, so both outputs come from one partitioned write. With
-    ``join_input``, the same write also stores, under ``out/output=join``,
-    the questions' (owner, tags) and the users' (id, location) as parsed,
-    for joining them without parsing the dumps again.
-    """
-    rows = dump_outputs(post_lines, user_lines)
-    is_row = F.col("kind") == "row"
-    outputs = rows.select(
-        F.when(is_row, "topics").otherwise("rejects").alias("output"),
-        "topic", "line_id",
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"),
-        "source", "line",
-        F.lit(None).cast("bigint").alias("owner_key"), F.lit(None).cast("string").alias("tags"),
-        F.lit(None).cast("string").alias("location"),
-    )
-    if join_input:
-        wanted = is_row & ((F.col("topic") == P.QUESTION_TOPIC) | (F.col("topic") == P.USERS_TOPIC))
-        outputs = outputs.unionByName(rows.filter(wanted).select(
-            F.lit("join").alias("output"), "topic", "line_id",
-            F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
-            F.current_timestamp().alias("timestamp"), "source", F.lit(None).cast("string").alias("line"),
-            "owner_key", "tags", "location",
-        ))
-    outputs.write.mode("append").partitionBy("output", "topic").parquet(out)
-
-
 def dump_to_topics(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Appends both dumps to the topics under ``out``, a new folder by default; returns all their messages."""
     out = out or run_dir(spark, "dump_to_topics")
     publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out)
-    return spark.read.parquet(f"{out}/output=topics").select(
-        "topic", "line_id", F.col("value").cast("string").alias("value")
-    )
+    return read_dump_log(spark, out).filter("output = 'topics'").select(
+        "topic", F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
 
 
 def legacy_dump_messages(spark: SparkSession, tables_dir: str,
@@ -145,26 +110,33 @@ def dump_to_topics_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_and_read(spark, "dump_to_topics_legacy", messages, rejects)
 
 
+def published_tag_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Tags per location over the published messages: each question counts for every message of its owner.
+
+    Questions are first counted per owner and tag and users per id and
+    location, so an owner of very many questions meets their messages in a few rows.
+    """
+    owned = dump_topic(spark, out, P.QUESTION_TOPIC).select(
+        F.from_json(F.col("value").cast("string"), "OwnerUserId BIGINT, Tags STRING").alias("q")).select("q.*")
+    owned = explode_tags(owned, "Tags", "Tag").groupBy("OwnerUserId", "Tag").agg(F.count("*").alias("questions"))
+    users = dump_topic(spark, out, P.USERS_TOPIC).select(
+        F.from_json(F.col("value").cast("string"), "Id BIGINT, Location STRING").alias("u")).select("u.*")
+    users = users.groupBy("Id", F.col("Location").alias("USERLOCATION")).agg(F.count("*").alias("messages"))
+    return owned.join(users, owned["OwnerUserId"] == users["Id"]).groupBy("USERLOCATION", "Tag").agg(
+        F.sum(F.col("questions") * F.col("messages")).alias("TagCountByLocation"))
+
+
 def dump_tag_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole Q&A flow in batch: parse, route, join questions to owners, count tags.
+    """The whole Q&A flow in batch: parse, publish, join questions to their owners, count tags per location.
 
     All messages of one run are published within one week, so the time bound
-    holds for every pair and the join is on the owner id alone. One parse of
-    each dump publishes the messages and rejects and stores the join input
-    next to them; users keep the Location attribute exactly as written (""
-    included), which the user message itself leaves out.
+    holds for every pair and the join is on the owner id alone. Values are
+    those of the messages: an empty Location is left out there and counts as
+    NULL, and a question without an owner belongs to user 0.
     """
     out = run_dir(spark, "dump_tag_location_counts")
-    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out,
-                  join_input=True)
-    stored = spark.read.parquet(f"{out}/output=join")
-    questions = stored.filter(F.col("topic") == P.QUESTION_TOPIC).select(
-        F.col("owner_key").alias("USERID"), F.col("tags").alias("QUESTIONTAGS")
-    )
-    users = stored.filter(F.col("topic") == P.USERS_TOPIC).select(
-        F.col("owner_key").alias("USERID"), F.col("location").alias("USERLOCATION")
-    )
-    return A.tag_location_counts(users.join(questions, "USERID"))
+    publish_dumps(read_table(spark, tables_dir, "post_xml"), read_table(spark, tables_dir, "user_xml"), out)
+    return published_tag_counts(spark, out)
 
 
 def _latest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:

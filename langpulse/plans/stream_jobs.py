@@ -15,7 +15,7 @@ from langpulse.session import run_dir
 from langpulse.sinks.changelog import latest_values
 from langpulse.sources.tables import read_table_stream, table_path
 from langpulse.sources.topics import read_topic
-from langpulse.streaming import dump_ingest, log_relay, weekly_trend
+from langpulse.streaming import dump_flow, dump_ingest, log_relay, weekly_trend
 from langpulse.streaming.activity_stream import start_activity_stream
 from langpulse.streaming.common import FILES_PER_TRIGGER, run_to_end
 from langpulse.streaming.replay import replay
@@ -87,6 +87,17 @@ def dump_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump_ingest.published_messages(spark, out)
 
 
+def dump_to_running_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publish both dumps, join the published topics and keep both running counts under ``out``, a new folder by default.
+
+    With the folder of an earlier run, only lines that have landed since are processed.
+    """
+    out = out or run_dir(spark, "dump_to_running_counts")
+    dump_flow.run_dump_flow(spark, read_table_stream(spark, tables_dir, "post_xml"),
+                            read_table_stream(spark, tables_dir, "user_xml"), out)
+    return dump_flow.current_counts(spark, out)
+
+
 def weekly_tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "weekly_tag_trend")
     questions = read_topic(spark, table_path(tables_dir, "question_records"), stream=True,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from langpulse.session import path_exists
+
 
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing (key, value) rows of one batch idempotently."""
@@ -33,6 +35,9 @@ CHANGELOG_SCHEMA = T.StructType(
 
 
 def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages; none where no micro-batch has published yet."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CHANGELOG_SCHEMA)
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(folder)
 
 

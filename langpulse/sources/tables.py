@@ -13,14 +13,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a folder or a single file.
 
-    The stream source needs a folder or a glob; wrapping the last character in
-    a one-letter class turns a plain path into a glob that matches only itself.
+    A folder is read as it is: where a stream wrote it, its log then tells which
+    files are complete. The source refuses a plain file, but takes a glob, so
+    the last character becomes a one-letter class that matches only itself.
     """
     path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return path if files.exists(where) and files.getFileStatus(where).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -30,4 +33,4 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))

@@ -24,7 +24,7 @@ def read_topic(spark: SparkSession, path: str, stream: bool = False,
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, stream: bool = True,

@@ -33,15 +33,23 @@ def activity_records(users: DataFrame, questions: DataFrame, lateness_days: int
     )
 
 
+def start_activity_join(users: DataFrame, questions: DataFrame, activity_topic: str, checkpoint: str,
+                        lateness_days: int | None = None, available_now: bool = True,
+                        processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the join of two streams of topic records, stored at ``activity_topic``."""
+    spark = users.sparkSession
+    use_rocksdb_state(spark)
+    records = activity_records(typed_user_stream(users), typed_question_stream(questions), lateness_days)
+    writer = topic_writer(records, activity_topic, checkpoint)
+    return start_query(spark, with_trigger(writer, available_now, processing_time), state_partitions)
+
+
 def start_activity_stream(spark: SparkSession, users_topic: str, questions_topic: str, activity_topic: str,
                           checkpoint: str, lateness_days: int | None = None,
                           max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = True,
                           processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the join. Topic locations are folders or ``kafka://servers/topic``."""
-    use_rocksdb_state(spark)
-    users = typed_user_stream(open_topic(spark, users_topic, stream=True, max_files_per_trigger=max_files_per_trigger))
-    questions = typed_question_stream(
-        open_topic(spark, questions_topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    )
-    writer = topic_writer(activity_records(users, questions, lateness_days), activity_topic, checkpoint)
-    return start_query(spark, with_trigger(writer, available_now, processing_time), state_partitions)
+    users, questions = (open_topic(spark, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
+                        for topic in (users_topic, questions_topic))
+    return start_activity_join(users, questions, activity_topic, checkpoint, lateness_days, available_now,
+                               processing_time, state_partitions)

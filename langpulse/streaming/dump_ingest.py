@@ -18,29 +18,16 @@ from langpulse.streaming.common import with_trigger
 
 
 def dump_outputs(post_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
-    """One row per non-wrapper line: a message (topic, value) or a reject (source, line).
-
-    Rows also carry the few parsed fields that joining questions to their
-    owners needs (``owner_key``: a question's OwnerUserId or a user's Id;
-    ``tags``; ``location``), so a batch job can publish and join from one parse.
-    """
-    def shape(scanned: DataFrame, source: str, message, owner_key, tags, location) -> DataFrame:
+    """One row per non-wrapper line: a message (topic, value) or a reject (source, line)."""
+    def shape(scanned: DataFrame, source: str, topic, message) -> DataFrame:
         is_row = F.col("kind") == "row"
         return scanned.filter(F.col("kind") != "wrapper").select(
-            "kind", "line_id",
-            F.when(is_row, message[0]).alias("topic"),
-            F.when(is_row, message[1]).alias("value"),
-            F.lit(source).alias("source"),
-            F.when(~is_row, F.col("line")).alias("line"),
-            owner_key.alias("owner_key"), tags.alias("tags"), location.alias("location"),
+            "kind", "line_id", F.when(is_row, topic).alias("topic"), F.when(is_row, message).alias("value"),
+            F.lit(source).alias("source"), F.when(~is_row, F.col("line")).alias("line"),
         )
 
-    posts = shape(X.scan_posts(post_lines), "posts",
-                  (P.post_topic(F.col("PostTypeId")), P.post_message(with_tags=True)),
-                  F.col("OwnerUserId"), F.col("Tags"), F.lit(None).cast("string"))
-    users = shape(X.scan_users(user_lines), "users", (F.lit(P.USERS_TOPIC), P.user_message()),
-                  F.col("Id"), F.lit(None).cast("string"), F.col("Location"))
-    return posts.unionByName(users)
+    posts = shape(X.scan_posts(post_lines), "posts", P.post_topic(F.col("PostTypeId")), P.post_message(with_tags=True))
+    return posts.unionByName(shape(X.scan_users(user_lines), "users", F.lit(P.USERS_TOPIC), P.user_message()))
 
 
 def _write_batch(out: str):

@@ -133,12 +133,12 @@ def test_dump_tag_location_counts(spark, tables_dir):
     users, _ = brute.users(tables_dir)
     by_id = {}
     for u in users:
-        by_id.setdefault(u["Id"], []).append(u["Location"])
+        by_id.setdefault(u["Id"], []).append(u["Location"] or None)
     want = Counter()
     for p in posts:
-        if p["PostTypeId"] != 1 or p["OwnerUserId"] is None:
+        if p["PostTypeId"] != 1:
             continue
-        for loc in by_id.get(p["OwnerUserId"], []):
+        for loc in by_id.get(p["OwnerUserId"] or 0, []):
             for t in brute.tags_of(p["Tags"]):
                 want[(loc, t)] += 1
     got = {(r.USERLOCATION, r.Tag): r.TagCountByLocation for r in J.dump_tag_location_counts(spark, tables_dir).collect()}
