@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "flatten_commits": profile_jobs.flatten_commits,
     "profile_rejects": profile_jobs.profile_rejects,
     "profile_latest": profile_jobs.profile_latest,
+    "profile_history": profile_jobs.profile_history,
     "profile_csv_export": profile_jobs.profile_csv_export,
     "language_commit_trend": profile_jobs.language_commit_trend,
     "language_by_location": profile_jobs.language_by_location,
@@ -87,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if a.job not in JOBS or not a.tables_dir or not a.out:
         p.error("give a known job, the tables folder and an output folder")
-    spark = SparkSession.builder.appName(f"langpulse-{a.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"langpulse-{a.job}").config(
+        "spark.sql.session.timeZone", "UTC").getOrCreate()
     JOBS[a.job](spark, a.tables_dir).write.mode("overwrite").parquet(a.out)
 
 

@@ -86,6 +86,30 @@ def latest_per_id(rows: DataFrame, id_col: str = "id", time_col: str = "updated_
     return ranked.groupBy("_id").agg(F.max("_v").alias("_v")).select("_v._row.*")
 
 
+def profile_versions(rows: DataFrame) -> DataFrame:
+    """Flattened profile rows as open versions, each valid from the time in ``updated_at``.
+
+    A missing or unreadable time is NULL and counts as older than all others.
+    """
+    rest = [c for c in rows.columns if c != "id"]
+    return rows.select("id", F.col("updated_at").try_cast("timestamp").alias("valid_from"),
+                       F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("current"), *rest)
+
+
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """Each version once, valid until the next one of its id; only the last is current.
+
+    Rows with the same id and time are one version, the one with the largest
+    line_no. The times are worked out anew for stored and new versions
+    together, so one that arrives late closes where the next begins.
+    """
+    columns = versions.columns
+    one = versions.groupBy("id", "valid_from").agg(F.max_by(F.struct(*columns), "line_no").alias("v")).select("v.*")
+    by_time = Window.partitionBy("id").orderBy(F.asc_nulls_first("valid_from"))
+    return one.withColumn("valid_to", F.lead("valid_from").over(by_time)).withColumn(
+        "current", F.lead("id").over(by_time).isNull()).select(*columns)
+
+
 def latest_by_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     """For each key, the row with the largest ``order_col``."""
     cols = rows.columns

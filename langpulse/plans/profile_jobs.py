@@ -11,7 +11,8 @@ from langpulse.operators import profiles as OP
 from langpulse.operators.graph import connected_components, pagerank, vertices_and_links
 from langpulse.operators.model import score_profiles
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA, export_name
-from langpulse.session import materialize, path_exists, run_dir
+from langpulse.session import materialize, run_dir
+from langpulse.sinks.bucketed_table import merge_bucketed
 from langpulse.sinks.csv_export import read_csv, write_csv
 from langpulse.sources import profiles as SP
 from langpulse.sources.tables import read_table
@@ -56,14 +57,9 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str) -> DataFr
 
     New ids are inserted and older versions replaced. The merge is a max per
     id, so merging the same rows again, or in pieces in any order, gives the
-    same table. The merged rows are written to the shared folder before the
-    table folder is replaced, so the write never reads what it replaces.
+    same table. Only buckets that hold ids of the update are rewritten.
     """
-    if path_exists(spark, table):
-        updates = spark.read.parquet(table).unionByName(updates)
-    merged = OP.latest_per_id(updates)
-    materialize(merged, "profile-merge").write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    return merge_bucketed(updates, table, "id", OP.latest_per_id)
 
 
 def profile_latest(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -71,6 +67,17 @@ def profile_latest(spark: SparkSession, tables_dir: str, table: str | None = Non
     return upsert_latest(spark, flatten_users(spark, tables_dir), table or run_dir(spark, "profile_latest") + "/users")
 
 
+def profile_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the profile dump into the table of all profile versions at ``table``; a new one by default.
+
+    Unreadable lines go to a quarantine beside it.
+    """
+    root = run_dir(spark, "profile_history")
+    profile_rejects(spark, tables_dir).write.parquet(f"{root}/rejects")
+    versions = OP.profile_versions(flatten_users(spark, tables_dir).filter(F.col("id").isNotNull()))
+    return merge_bucketed(versions, table or f"{root}/versions", "id", OP.merged_versions)
+
+
 def _latest_scan(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Each developer's latest profile; given ``columns``, only those are shuffled."""
     profiles = profile_scan(spark, tables_dir)

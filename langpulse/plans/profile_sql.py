@@ -93,6 +93,12 @@ _LATEST = f"""latest AS (
 
 PROFILE_LATEST_SQL = f"WITH {_LATEST} SELECT * EXCLUDE (rn) FROM latest"
 
+PROFILE_HISTORY_SQL = f"""WITH v AS (
+  SELECT *, TRY_CAST(updated_at AS TIMESTAMPTZ) AS valid_from FROM ({FLATTEN_USERS_SQL}) WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, TRY_CAST(updated_at AS TIMESTAMPTZ) ORDER BY line_no DESC) = 1)
+SELECT *, lead(valid_from) OVER w AS valid_to, lead(id) OVER w IS NULL AS current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)"""
+
 _LATEST_REPOS = f"""{_LATEST},
 repos AS (SELECT r.* FROM ({FLATTEN_REPOS_SQL}) r JOIN latest USING (line_no)),
 commits AS (SELECT c.* FROM ({FLATTEN_COMMITS_SQL}) c JOIN latest USING (line_no)),

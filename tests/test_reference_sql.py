@@ -23,6 +23,7 @@ CHECKS = [
     (P.profile_id_lists, PS.PROFILE_ID_LISTS_SQL),
     (P.location_override, PS.LOCATION_OVERRIDE_SQL),
     (P.profile_latest, PS.PROFILE_LATEST_SQL),
+    (P.profile_history, PS.PROFILE_HISTORY_SQL),
     (P.language_by_location, PS.LANGUAGE_BY_LOCATION_SQL),
     (P.language_commit_trend, PS.LANGUAGE_COMMIT_TREND_SQL),
     (P.top_repos_by_stars, PS.TOP_REPOS_BY_STARS_SQL),

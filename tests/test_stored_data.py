@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from langpulse.plans import activity_jobs, dump_jobs, profile_jobs, stream_jobs, warehouse_jobs
 from langpulse.session import run_dir
+from langpulse.sinks.bucketed_table import read_bucketed
 from langpulse.sources import profiles, topics, xml_dump
 
 
@@ -46,7 +47,7 @@ def test_update_with_another_schema_leaves_the_table_alone(spark):
     profile_jobs.upsert_latest(spark, rows, table)
     with pytest.raises(Exception, match="NUM_COLUMNS|MISMATCH|extra"):
         profile_jobs.upsert_latest(spark, rows.withColumn("extra", F.lit(1)), table)
-    assert spark.read.parquet(table).columns == rows.columns
+    assert read_bucketed(spark, table).columns == rows.columns
 
 
 def test_managed_table_is_never_dropped(spark):
