@@ -9,6 +9,7 @@ no other letter. A null text counts as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 
@@ -79,6 +80,18 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = end
 
 
+def give_back_memory() -> None:
+    """Return this worker's freed memory to the system.
+
+    Spark keeps Python workers for later tasks. Call this at the end of a task
+    with large arrays, or what it has freed still counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 class Pieces:
     """Byte ranges (words or lines) of the texts of one slice, with hashes on demand."""
 

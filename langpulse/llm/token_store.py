@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from langpulse.llm.text_arrays import slices, text_buffers
+from langpulse.llm.text_arrays import give_back_memory, slices, text_buffers
 from langpulse.session import run_dir
 from langpulse.sources.tables import read_table
 
@@ -39,7 +39,7 @@ RANK_STEP = 512
 #: Text bytes encoded at once; a worker needs about twenty times as much memory for them.
 SLICE_BYTES = 1_000_000
 #: Words whose ids a worker remembers at a time.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -211,6 +211,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
                 held += size
         if held:
             yield row()
+        del held_docs, held_ids, held_sizes
+        give_back_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "text")
@@ -244,6 +246,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                     [batch.column("doc_ids")[i].values, pa.array(start + ends - sizes, pa.int64()),
                      pa.array(sizes, pa.int64()), pa.array(crcs, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
+        give_back_memory()
 
     return read_blocks(spark, path).select("doc_ids", "sizes", "start", "codes").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
