@@ -18,7 +18,7 @@ import pyarrow as pa
 
 #: Text bytes handled at once. A longer text is handled alone, so memory
 #: follows the longest text and not the size of the batch.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -68,18 +68,6 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` text bytes, or of one longer text."""
-    for batch in batches:
-        _, at = text_buffers(batch.column(batch.schema.get_field_index(text)))
-        start = 0
-        while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(at, at[start] + limit, "right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def give_back_memory() -> None:
     """Return this worker's freed memory to the system.
 
@@ -92,6 +80,22 @@ def give_back_memory() -> None:
         libc.malloc_trim(0)
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` text bytes, or of one longer text.
+
+    After the last one, what the task has freed goes back to the system.
+    """
+    for batch in batches:
+        _, at = text_buffers(batch.column(batch.schema.get_field_index(text)))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(at, at[start] + limit, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+    give_back_memory()
+
+
 class Pieces:
     """Byte ranges (words or lines) of the texts of one slice, with hashes on demand."""
 
