@@ -167,7 +167,9 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         held = np.zeros((n, min(width, int(element[-1]) + 1 - first)), np.float32)
         held[owner[part], element[part] - first] = 1
         common += held @ held.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    linked = np.empty((n, n), bool)
+    for i in range(0, n, 256):  # whole matrices of the union's size would need much more memory than this result
+        linked[i:i + 256] = 100 * common[i:i + 256] >= percent * (sizes[i:i + 256, None] + sizes - common[i:i + 256])
     group = np.full(n, -1)
     for i in range(n):
         if group[i] < 0:
