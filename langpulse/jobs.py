@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from langpulse.plans import activity_jobs, dump_jobs, map_jobs, profile_jobs, stream_jobs, warehouse_jobs
+from langpulse.plans import activity_jobs, dump_jobs, map_jobs, profile_jobs, stream_jobs, trend_jobs, warehouse_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # activity over the Users and Question topics
@@ -57,6 +57,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "follower_components": profile_jobs.follower_components,
     "follower_rank": profile_jobs.follower_rank,
     "suspicious_profile_model": profile_jobs.suspicious_profile_model,
+    # both sources
+    "title_language_mentions_by_year": trend_jobs.title_language_mentions_by_year,
     # map feeds
     "viewport_intensity": map_jobs.viewport_intensity,
     "heat_grid_all_zooms": map_jobs.heat_grid_all_zooms,
