@@ -166,9 +166,10 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = slice(*np.searchsorted(element, [first, first + width]))
         held = np.zeros((n, min(width, int(element[-1]) + 1 - first)), np.float32)
         held[owner[part], element[part] - first] = 1
-        common += held @ held.T
+        for i in range(0, n, 256):
+            common[i:i + 256] += held[i:i + 256] @ held.T
     linked = np.empty((n, n), bool)
-    for i in range(0, n, 256):  # whole matrices of the union's size would need much more memory than this result
+    for i in range(0, n, 256):  # the sizes of all unions at once would need much more memory than this result
         linked[i:i + 256] = 100 * common[i:i + 256] >= percent * (sizes[i:i + 256, None] + sizes - common[i:i + 256])
     group = np.full(n, -1)
     for i in range(n):
@@ -185,7 +186,7 @@ def compare_blocks(reps: DataFrame, size: int, percent: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        sets = list(shingle_sets(table.column("text").combine_chunks(), size))
+        sets = [s for part in slices(table.select(["text"]).to_batches()) for s in shingle_sets(part.column("text"), size)]
         group = similar_groups([sets[i] for i in order], percent)
         ids = ids[order]
         linked = ids != ids[group]
