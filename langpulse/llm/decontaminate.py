@@ -8,11 +8,17 @@ soon after an edit (the CGK embedding). Samples of its positions are the keys
 of a locality-sensitive hash table over the items; windows that meet an item
 there are compared with it exactly.
 
-Windows are item-sized and start at any word. A window that holds an
-item with the allowed edits keeps a known number of its three-word runs,
-so windows with fewer runs that occur in any item are left out beforehand.
-Texts that are shorter than an item by no more than the allowed edits are
-compared whole with the items that share such runs.
+Two walks drift apart with every edit, so the windows of a long item would
+have less and less in common. Long items are therefore cut into pieces of 20
+to 40 words. At least one piece has no more than its share of the edits, and
+a window that meets it says where the whole item must be. Windows start at any
+word. A window that holds a piece with its share of edits keeps a known number of
+three-word runs, so windows with fewer runs that occur in any item are left
+out beforehand. Texts that are shorter than an item's only piece are compared
+whole with the items that share such runs.
+
+Items of a few words occur in other sentences by chance. They are found where
+they are a whole line or a whole text.
 """
 
 from __future__ import annotations
@@ -25,14 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langpulse.llm.text_arrays import mix, shingles, slices, words
+from langpulse.llm.text_arrays import Pieces, mix, shingles, slices, words
 from langpulse.sources.tables import read_table
 
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
-#: Items with fewer words occur by chance and are not looked for.
+#: Items with fewer words count only as a whole line or a whole text.
 MIN_WORDS = 8
+#: Items with more words are searched by equal pieces of up to this many.
+PIECE_WORDS = 40
 #: Changed words allowed, as a share of the item's words.
 MAX_CHANGED = 0.2
 #: Independent walks, keys taken from each, and positions in a key. With a
@@ -40,11 +48,17 @@ MAX_CHANGED = 0.2
 WALKS, KEYS, POSITIONS = 4, 8, 2
 #: Items sent to the tasks at once, as characters of text. More items take more passes.
 BLOCK_CHARS = 50_000_000
+#: Words of text that are compared with items at once.
+COMPARED_WORDS = 2_000_000
+
+
+def allowed_edits(lengths: np.ndarray) -> np.ndarray:
+    """Edits allowed for items of these lengths; some three-word run always stays whole."""
+    return np.maximum(0, np.minimum((MAX_CHANGED * lengths).astype(np.int64), lengths // 3 - 1))
 
 
 def allowed(length: int) -> int:
-    """Edits allowed for an item; some three-word run always stays whole."""
-    return max(0, min(int(MAX_CHANGED * length), length // 3 - 1))
+    return int(allowed_edits(np.array(length)))
 
 
 def embed(hashes: np.ndarray, starts: np.ndarray, length: int, walk: int) -> np.ndarray:
@@ -72,24 +86,64 @@ def sampled_keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return np.stack(rows)
 
 
-def edit_distance(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Fewest word edits between each row of ``items`` and any stretch of the same row of ``texts``."""
+def edit_distance(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest word edits between each row of ``items`` and any stretch of the same row of ``texts``, and its end."""
     steps = np.arange(texts.shape[1] + 1)
     row = np.zeros((len(items), len(steps)), np.int64)
     for i in range(items.shape[1]):
         new = row + 1
         new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (items[:, i:i + 1] != texts))
         row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row.min(axis=1)
+    return row.min(axis=1), row.argmin(axis=1)
+
+
+def whole_keys(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of fewer than ``MIN_WORDS`` words."""
+    keys = sizes.astype(np.uint64)
+    for j in range(MIN_WORDS - 1):
+        own = np.flatnonzero(sizes > j)
+        keys[own] = mix(keys[own] + hashes[starts[own] + j])
+    return keys
+
+
+def equal_entries(keys: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a probe and an equal entry of the ascending ``keys``, as two arrays of their numbers."""
+    low = np.searchsorted(keys, probes)
+    counts = np.searchsorted(keys, probes, "right") - low
+    entry = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+    return np.repeat(np.arange(len(probes)), counts), entry
+
+
+def nearest(items: np.ndarray, item_starts: np.ndarray, length: int, hashes: np.ndarray, first: np.ndarray,
+            places: np.ndarray) -> np.ndarray:
+    """(text, item, edits, first word) for each place (text, item, word near the first) where an item is found.
+
+    All items have ``length`` words. Places closer to each other than the allowed edits are compared at once.
+    """
+    slack = allowed(length)
+    blocks = np.unique(np.stack([*places[:, :2].T, places[:, 2] // (slack + 1)], axis=1), axis=0)
+    # An item with words added or left out reaches over the ends of its block.
+    width = length + 3 * slack
+    found = [np.zeros((0, 4), np.int64)]
+    for part in np.array_split(blocks, -(-len(blocks) * width // COMPARED_WORDS) or 1):
+        text, item, block = part.T
+        begin = first[text] + block * (slack + 1) - slack
+        place = begin[:, None] + np.arange(width)
+        inside = (place >= first[text][:, None]) & (place < first[text + 1][:, None])
+        edits, end = edit_distance(items[item_starts[item][:, None] + np.arange(length)],
+                                   np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], np.uint64(0)))
+        start = np.maximum(np.minimum(begin + end, first[text + 1]) - length - first[text], 0)
+        found.append(np.stack([text, item, edits, start], axis=1)[edits <= slack])
+    return np.concatenate(found)
 
 
 @dataclass
 class SizeClass:
-    """All items of one length: their words, and their keys and three-word runs in ascending order."""
+    """All pieces of one length: item and place in it, and their keys and three-word runs in ascending order."""
 
     length: int
-    item_ids: np.ndarray
-    items: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
     keys: np.ndarray
     owners: np.ndarray
     runs: np.ndarray
@@ -97,65 +151,89 @@ class SizeClass:
 
 
 class BenchmarkIndex:
-    """Items grouped by length, and the three-word runs of each group."""
+    """The items' words, and their pieces grouped by length."""
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         found = words(pa.array(texts, pa.string()), lower=False, word_bytes=WORD_BYTES)
-        hashes, lengths = found.hashes(), np.diff(found.first)
-        runs, masks = [], []
+        self.item_ids, self.hashes, self.first = np.array(item_ids), found.hashes(), found.first
+        self.lengths = np.diff(found.first)
+        short = np.flatnonzero((self.lengths > 0) & (self.lengths < MIN_WORDS))
+        keys = whole_keys(self.hashes, self.first[short], self.lengths[short])
+        order = np.argsort(keys)
+        self.short_keys, self.short_items = keys[order], short[order]
+
+        long = np.flatnonzero(self.lengths >= MIN_WORDS)
+        count = -(-self.lengths[long] // PIECE_WORDS)
+        item, size = np.repeat(long, count), np.repeat(self.lengths[long] // np.maximum(count, 1), count)
+        offset = (np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)) * size
+        runs, masks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         self.classes: list[SizeClass] = []
-        for number, length in enumerate(n for n in np.unique(lengths) if n >= MIN_WORDS):
-            own = np.flatnonzero(lengths == length)
-            items = hashes[found.first[own][:, None] + np.arange(length)]
-            keys = sampled_keys(items.ravel(), np.arange(len(own)) * length, int(length))
+        for number, length in enumerate(np.unique(size).tolist()):
+            own = np.flatnonzero(size == length)
+            pieces = self.hashes[(self.first[item[own]] + offset[own])[:, None] + np.arange(length)]
+            keys = sampled_keys(pieces.ravel(), np.arange(len(own)) * length, length)
             order = np.argsort(keys, axis=None)
-            held = np.concatenate([shingles(item, 3) for item in items])
+            held = np.concatenate([shingles(piece, 3) for piece in pieces])
             by_run = np.argsort(held, kind="stable")
-            self.classes.append(SizeClass(int(length), np.array(item_ids)[own], items, keys.ravel()[order],
+            self.classes.append(SizeClass(length, item[own], offset[own], keys.ravel()[order],
                                           np.tile(np.arange(len(own)), len(keys))[order], held[by_run],
                                           np.repeat(np.arange(len(own)), length - 2)[by_run]))
-            run = np.unique(held)
-            runs.append(run)
-            masks.append(np.full(len(run), 1 << number % 63, np.int64))
-        flat = np.concatenate([np.zeros(0, np.uint64), *runs])
-        self.runs, group = np.unique(flat, return_inverse=True)
+            runs.append(np.unique(held))
+            masks.append(np.full(len(runs[-1]), 1 << number, np.int64))
+        self.runs, group = np.unique(np.concatenate(runs), return_inverse=True)
         self.masks = np.zeros(len(self.runs), np.int64)
-        np.bitwise_or.at(self.masks, group, np.concatenate([np.zeros(0, np.int64), *masks]))
+        np.bitwise_or.at(self.masks, group, np.concatenate(masks))
         self.hint = np.zeros(1 << 22, bool)
         self.hint[self.runs & np.uint64((1 << 22) - 1)] = True
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """(text number, item id, first word, words, edits): the closest window of each item in each text."""
+        """(text number, item id, first word, words, edits): the closest stretch to each item in each text."""
         found = words(texts, lower=False, word_bytes=WORD_BYTES)
-        hashes = found.hashes()
+        hashes, first = found.hashes(), found.first
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for text, item, edits, start, length in (*self._whole_lines(found, hashes), *self._near(hashes, first)):
+            value = edits, start - int(first[text]), length
+            best[text, item] = min(best.get((text, item), value), value)
+        return [(text, int(self.item_ids[item]), start, length, edits)
+                for (text, item), (edits, start, length) in sorted(best.items())]
+
+    def _whole_lines(self, found: Pieces, hashes: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Short items that are all the words of a line or of a text."""
+        if not len(self.short_keys) or not len(hashes):
+            return
+        line = np.searchsorted(np.flatnonzero(found.data == 10), found.starts)
+        begins = np.union1d(np.flatnonzero(np.diff(line)) + 1, found.first[:-1][np.diff(found.first) > 0])
+        texts = found.first[:-1]
+        starts = np.concatenate([begins, texts])
+        sizes = np.concatenate([np.diff(np.append(begins, len(hashes))), np.diff(found.first)])
+        few = (sizes > 0) & (sizes < MIN_WORDS)
+        starts, sizes = starts[few], sizes[few]
+        place, entry = equal_entries(self.short_keys, whole_keys(hashes, starts, sizes))
+        text = np.searchsorted(found.first, starts[place], "right") - 1
+        yield from zip(text.tolist(), self.short_items[entry].tolist(), [0] * len(place), starts[place].tolist(),
+                       sizes[place].tolist(), strict=True)
+
+    def _near(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Longer items, by all windows and short texts that may hold one of their pieces."""
         runs = shingles(hashes, 3)
         hits = np.flatnonzero(self.hint[runs & np.uint64((1 << 22) - 1)])
         at = np.minimum(np.searchsorted(self.runs, runs[hits]), max(len(self.runs) - 1, 0))
         hits, at = (x[self.runs[at] == runs[hits]] for x in (hits, at)) if len(self.runs) else (hits[:0], at[:0])
-        if not len(hits):
-            return []
         mask = self.masks[at]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        places = [np.zeros((0, 3), np.int64)]
         for number, size in enumerate(self.classes):
-            own = hits[mask >> (number % 63) & 1 == 1]
-            starts = self._windows(own, size.length, found.first)
+            own = hits[mask >> number & 1 == 1]
+            if not len(own):
+                continue
+            starts = self._windows(own, size.length, first)
             for part in np.array_split(starts, -(-len(starts) // 50_000) or 1):
-                for window, item, edits in self._matches(size, hashes, part):
-                    text = int(np.searchsorted(found.first, window, "right")) - 1
-                    start = int(window - found.first[text])
-                    key, value = (text, int(size.item_ids[item])), (int(edits), start, size.length)
-                    best[key] = min(best.get(key, value), value)
-            for text, item, edits in self._short_matches(size, hashes, runs, own, found.first):
-                key = int(text), int(size.item_ids[item])
-                value = int(edits), 0, int(found.first[text + 1] - found.first[text])
-                best[key] = min(best.get(key, value), value)
-        return [(text, item, start, length, edits) for (text, item), (edits, start, length) in sorted(best.items())]
+                places.append(self._meetings(size, hashes, part, first))
+            places.append(self._short_texts(size, runs, own, first))
+        yield from self._compared(np.concatenate(places), hashes, first)
 
     @staticmethod
     def _windows(hits: np.ndarray, length: int, first: np.ndarray) -> np.ndarray:
         """Starts of windows inside one text with as many known runs as the allowed edits must leave."""
-        if not len(hits):
-            return hits
         starts = np.unique((hits[:, None] - np.arange(length - 2)).ravel())
         starts = starts[starts >= 0]
         text = np.searchsorted(first, starts, "right") - 1
@@ -163,56 +241,52 @@ class BenchmarkIndex:
         known = np.searchsorted(hits, starts + length - 2) - np.searchsorted(hits, starts)
         return starts[known >= max(1, length - 2 - 4 * allowed(length))]
 
-    @staticmethod
-    def _short_matches(size: SizeClass, hashes: np.ndarray, runs: np.ndarray, hits: np.ndarray,
-                       first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, item and edits for texts that are shorter than the items by no more than the allowed edits."""
+    def _meetings(self, size: SizeClass, hashes: np.ndarray, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """(text, item, first word) where a window shares a key with a piece and holds it with its share of edits."""
+        if not len(starts):
+            return np.zeros((0, 3), np.int64)
+        window, entry = equal_entries(size.keys, sampled_keys(hashes, starts, size.length).ravel())
+        start, piece = starts[window % len(starts)], size.owners[entry]
+        text = np.searchsorted(first, start, "right") - 1
+        words_at = self.first[size.item] + size.offset
+        found = nearest(self.hashes, words_at, size.length, hashes, first, np.stack([text, piece, start - first[text]], axis=1))
+        text, piece, _, start = found.T
+        return np.stack([text, size.item[piece], start - size.offset[piece]], axis=1)
+
+    def _short_texts(self, size: SizeClass, runs: np.ndarray, hits: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Texts shorter than an item's only piece by no more than the allowed edits, with enough common runs."""
         text = np.searchsorted(first, hits, "right") - 1
         n_words = first[text + 1] - first[text]
         # A run that reaches into the next text is none of this one.
         short = (n_words < size.length) & (n_words >= size.length - allowed(size.length)) & (hits + 3 <= first[text + 1])
         hits, text = hits[short], text[short]
-        low, high = np.searchsorted(size.runs, runs[hits]), np.searchsorted(size.runs, runs[hits], "right")
-        counts = high - low
-        item = size.run_owners[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]
-        pairs, shared = np.unique(np.repeat(text, counts) * len(size.items) + item, return_counts=True)
-        pairs = pairs[shared >= max(1, size.length - 2 - 4 * allowed(size.length))]
-        for part in np.array_split(pairs, -(-len(pairs) // 20_000) or 1):
-            text, item = part // len(size.items), part % len(size.items)
-            place = first[text][:, None] + np.arange(size.length)
-            inside = place < first[text + 1][:, None]
-            edits = edit_distance(size.items[item], np.where(inside, hashes[np.minimum(place, len(hashes) - 1)], np.uint64(0)))
-            near = edits <= allowed(size.length)
-            yield from zip(text[near], item[near], edits[near], strict=True)
-
-    @staticmethod
-    def _matches(size: SizeClass, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        if not len(starts):
-            return
-        keys = sampled_keys(hashes, starts, size.length)
-        low, high = np.searchsorted(size.keys, keys), np.searchsorted(size.keys, keys, "right")
-        counts = (high - low).ravel()
-        window = np.repeat(np.tile(np.arange(len(starts)), len(keys)), counts)
-        item = size.owners[np.arange(counts.sum()) + np.repeat(low.ravel() - np.cumsum(counts) + counts, counts)]
-        pairs = np.unique(window * len(size.items) + item)
-        for part in np.array_split(pairs, -(-len(pairs) // 20_000) or 1):
-            window, item = part // len(size.items), part % len(size.items)
-            # An item with words added or left out reaches over the window's ends.
-            slack = allowed(size.length)
-            place = starts[window][:, None] + np.arange(-slack, size.length + slack)
-            edits = edit_distance(size.items[item], hashes[np.clip(place, 0, len(hashes) - 1)])
-            near = edits <= allowed(size.length)
-            yield from zip(starts[window[near]], item[near], edits[near], strict=True)
+        hit, entry = equal_entries(size.runs, runs[hits])
+        item = size.item[size.run_owners[entry]]
+        pairs, shared = np.unique(np.stack([text[hit], item], axis=1), axis=0, return_counts=True)
+        text, item = pairs[(shared >= max(1, size.length - 2 - 4 * allowed(size.length)))
+                           & (self.lengths[pairs[:, 1]] == size.length)].T
+        return np.stack([text, item, np.zeros(len(text), np.int64)], axis=1)
+
+    def _compared(self, places: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Text, item, edits, first word and words for each place where the item is found."""
+        lengths = self.lengths[places[:, 1]]
+        for length in np.unique(lengths).tolist():
+            found = nearest(self.hashes, self.first, length, hashes, first, places[lengths == length])
+            for text, item, edits, start in found.tolist():
+                yield text, item, edits, int(first[text]) + start, min(length, int(first[text + 1] - first[text]))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word, n_words, edits: one row for each item found in a row of ``docs`` (doc_id, text).
 
     ``benchmark`` has item_id and text. An item is found if at most a fifth
-    of its words are changed, added or left out. The item-sized window nearest
-    to it is reported, the first of equals, or the whole text if that is shorter. Null and empty texts hold nothing,
-    and items of fewer than 8 words are not looked for. Repeated documents give
-    repeated rows. Items go to the tasks in blocks of bounded size.
+    of its words are changed, added or left out; one of fewer than 8 words only
+    if all words of a line or of the text are equal to it. The item-sized
+    window that ends with the nearest stretch is reported, the first of equals, or
+    the whole text if that is shorter. Null and empty texts, and texts without
+    a word, hold nothing and are found nowhere; an empty table on either side
+    gives no rows. Repeated documents give repeated rows. Items go to the tasks
+    in blocks of bounded size.
     """
     benchmark = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
         "item_id", F.lower("text").alias("text"))

@@ -200,13 +200,16 @@ def language_of(net: LanguageNetwork):
     return lambda text: identify(F.when(text.rlike(r"\p{L}"), text))
 
 
-def identify_languages(docs: DataFrame, net: LanguageNetwork) -> DataFrame:
+def identify_languages(docs: DataFrame, net: LanguageNetwork | None) -> DataFrame:
     """doc_id, lang_pred, score for every row of ``docs`` (doc_id, text); only the text is read.
 
     The whole text is labelled, in windows. ``score`` is the document's mean
     probability of its language. A text that is null or has no letter gets
-    ``und`` and score 0. Repeated rows get the same answer.
+    ``und`` and score 0, and so does every text where there is no network because
+    no text had a label. Repeated rows get the same answer; an empty table gives no rows.
     """
+    if net is None:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return docs.select("doc_id", language_of(net)(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
@@ -218,5 +221,6 @@ def held_out():
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, by a network trained on the others' labels."""
     docs = read_table(spark, tables_dir, "documents")
-    net = train(*training_sample(docs.filter(~held_out())))
+    texts, languages = training_sample(docs.filter(~held_out()))
+    net = train(texts, languages) if texts else None
     return identify_languages(docs, net).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

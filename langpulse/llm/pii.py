@@ -11,6 +11,8 @@ punctuation of the original, and a card number a correct check digit.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ HINT = r"@|[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9]"
 KINDS = ("email", "ip", "date", "social", "phone", "card")
 DIGITS, HEX, NAME = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789"
 ROUNDS = 8
+KEY_SETTING = "spark.langpulse.pseudonymKey"
 #: Dates from 1830-01-01 on that have a pseudonym among themselves.
 FIRST_DAY, N_DAYS = "1830-01-01", 100_000
 
@@ -60,6 +63,35 @@ def permute(value: Column, alphabet: str, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, turn, lambda p: F.concat(p["a"], p["b"]))
 
 
+def permute_social(digits: Column, key: str) -> Column:
+    """A keyed permutation of all valid social security numbers, given as nine digits.
+
+    Area, group and serial number are counted among their valid values, and each
+    in turn is shifted by a keyed hash of the other two.
+    """
+    def part(start: int, size: int) -> Column:
+        return F.substring(digits, start, size).try_cast("bigint")
+
+    # Areas run from 001 to 899 without 666, groups from 01, serial numbers from 0001.
+    area = part(1, 3)
+    sizes = {"area": 898, "group": 99, "serial": 9999}
+    start = F.struct((area - F.when(area > 666, 2).otherwise(1)).alias("area"), (part(4, 2) - 1).alias("group"),
+                     (part(6, 4) - 1).alias("serial"))
+
+    def turn(number: Column, step: Column) -> Column:
+        now = {name: number[name] for name in sizes}
+        for name, size in sizes.items():
+            digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(name), step, *[v for n, v in now.items() if n != name]), 256)
+            now[name] = (now[name] + F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")) % size
+        return F.struct(*[v.alias(n) for n, v in now.items()])
+
+    def text(number: Column) -> Column:
+        area = number["area"] + F.when(number["area"] >= 665, 2).otherwise(1)
+        return F.concat(*[F.lpad(v.cast("string"), n, "0") for v, n in ((area, 3), (number["group"] + 1, 2), (number["serial"] + 1, 4))])
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, text)
+
+
 def check_sum(digits: Column, doubled_from: int) -> Column:
     """The sum of a card number's digits from the right, every second one doubled, starting at that place."""
     def value(c: Column, i: Column) -> Column:
@@ -130,7 +162,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     return (F.when(kind == "email", F.concat(permute(name, NAME, key), F.lit("@"), site))
             .when(kind == "ip", F.array_join(address, "."))
             .when(kind == "date", F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day, DIGITS, key).cast("int")).cast("string"))
-            .when(kind == "social", refill(value, permute(digits, DIGITS, key)))
+            .when(kind == "social", refill(value, permute_social(digits, key)))
             .when(kind == "phone", refill(value, phone))
             .when(kind == "card", refill(value, card))
             .otherwise(value))
@@ -142,7 +174,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Finds e-mail addresses, IPv4 addresses, ISO dates, social security
     numbers, phone numbers with separators, and card numbers with a correct
     check digit. Other numbers stay. A null text stays null, with nothing
-    found. Repeated rows get the same result.
+    found. Repeated rows get the same result; an empty table gives no rows.
     """
     hit = F.col("text").rlike(HINT)
     cards = F.when(hit & F.col("text").rlike(CARD), card_numbers(F.col("text")))
@@ -164,8 +196,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
                        F.coalesce(found, F.array().cast("array<struct<kind:string,value:string>>")).alias("found"))
 
 
-def private_data_report(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
-    """Every document with pseudonyms in place of personal data, and their number by kind."""
+def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data, and their number by kind.
+
+    The key is the session's setting ``spark.langpulse.pseudonymKey``. Without it, a new random
+    key is drawn, so that nobody can undo the pseudonyms or link them with those of another run.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     out = pseudonymize(read_table(spark, tables_dir, "documents"), key)
 
     def count(kind: str) -> Column:

@@ -21,8 +21,9 @@ from langpulse.sources.tables import read_table
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SHOUTS = np.isin(np.arange(256), list(b"!?"))
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|cookie policy|privacy policy|terms of (use|service)|click here|sign (in|up)"
-    r"|log ?in|subscribe|read more|skip to content|javascript|copyright|back to top|share (this|on)|lorem ipsum"
+    r"(?i)\b(?:all rights reserved|licensed under|cookie policy|privacy policy|terms of (?:use|service)|click here"
+    r"|sign (?:in|up)|log ?in|subscribe|read more|skip to content|back to top|share (?:this|on)|lorem ipsum"
+    r"|(?:enable|requires?|activate) javascript(?: to \w+ this \w+)?|copyright(?: \(c\)| ©)?(?: [12][0-9]{3})?)\b"
 )
 #: Ends of lines: of a sentence or a part of one, and of the words before a list.
 ENDED = r"[.!?…。！？।؟۔,;:{}][\"'»”’)\]*_]*\s*$"
@@ -38,8 +39,8 @@ HEADING_WORDS = 15
 SPACED_CHARS = 15
 #: A line fails with more symbols or shouting marks than these shares of its words.
 MAX_SYMBOLS, MAX_SHOUTS = 0.25, 0.5
-#: Boilerplate phrases count in lines of up to this many words; longer lines are prose that mentions them.
-BOILERPLATE_WORDS = 30
+#: Boilerplate phrases make up at least this share of a bad line's words; other lines are prose that mentions them.
+BOILERPLATE_SHARE = 1 / 3
 #: A document that loses more than this share of its words is rejected.
 MAX_LOST = 0.5
 MIN_WORDS, MAX_REPEATED = 50, 0.5
@@ -105,6 +106,16 @@ def loose_lines(cells: pa.Array, owner: np.ndarray, n_words: np.ndarray, n_chars
     return out
 
 
+def boilerplate_lines(cells: pa.Array, n_words: np.ndarray) -> np.ndarray:
+    """Lines that hold boilerplate phrases and little else."""
+    out = pc.match_substring_regex(cells, BOILERPLATE).to_numpy(zero_copy_only=False).copy()
+    at = np.flatnonzero(out)
+    rest = pc.replace_substring_regex(cells.take(pa.array(at)), BOILERPLATE, " ")
+    left = pc.count_substring_regex(rest, r"[^\x20\x09-\x0D]*\w[^\x20\x09-\x0D]*").to_numpy(zero_copy_only=False)
+    out[at] = n_words[at] - left >= BOILERPLATE_SHARE * n_words[at]
+    return out
+
+
 def judge(column: pa.Array) -> dict[str, pa.Array]:
     """The result columns for one slice of texts."""
     n = len(column)
@@ -132,10 +143,10 @@ def judge(column: pa.Array) -> dict[str, pa.Array]:
 
     cells = pa.LargeStringArray.from_buffers(
         len(ln.ends), pa.py_buffer(np.append(ln.starts, len(data))), pa.py_buffer(data))
-    boilerplate = pc.match_substring_regex(cells, BOILERPLATE).to_numpy(zero_copy_only=False)
+    boilerplate = boilerplate_lines(cells, line_words)
     of_line = lambda counted: counted[ln.ends] - counted[ln.starts]
     failed = (of_line(symbols) > MAX_SYMBOLS * line_words) | (of_line(shouts) > MAX_SHOUTS * np.maximum(line_words, 2))
-    failed |= boilerplate & (line_words <= BOILERPLATE_WORDS)
+    failed |= boilerplate
     failed |= loose_lines(cells, line_owner, line_words, of_line(chars))
     failed &= line_words > 0
     lost = per_text(line_owner, line_words * failed)
@@ -161,7 +172,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     Words are runs without white space; ``n_repeat_words`` counts the words in
     3-word windows that occur twice or more in the text, ``n_dup_lines`` the
     lines with a word that equal an earlier line. A null or empty text has no
-    words, fails and stays as it is. Repeated rows are judged alike.
+    words, fails and stays as it is. Repeated rows are judged alike; an empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

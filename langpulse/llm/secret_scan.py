@@ -4,6 +4,7 @@ Fixed patterns find key material of known shape. Beyond them, a small lexer
 reads source and configuration syntax (``name = "literal"``, ``name: literal``,
 ``"name" => 'literal'``) into name-literal pairs, follows names that are
 assigned another name, and scores each literal by the names it reaches.
+Unquoted values count in lines of configuration only, as in code they are names.
 
 The JVM first picks out texts that hold a hint of either kind; only those are
 sent to Python.
@@ -41,6 +42,11 @@ NAME_SCORES = {
     "key": 1, "salt": 1,
 }
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%.*%|none|null|true|false|changeme|your.*|example.*|test)$")
+#: Unquoted, these are names of variables, fields or types in code, not values.
+PLAIN_NAME = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*", re.ASCII)
+#: What may stand around a setting in its line.
+LINE_START = re.compile(r"[\x20\t]*(?:(?:export|set|-)[\x20\t]+)?[\"']?")
+LINE_END = re.compile(r"[\x20\t\r]*(?:[\x20\t]#.*)?(?:\n|$)")
 #: Names that are enough for a literal, with separators between any two letters, as ``name_score`` joins parts.
 HINT_NAMES = "|".join("[_.-]*+".join(name) for name, score in NAME_SCORES.items() if score > 1)
 HINT = rf"(?i:{HINT_NAMES})[\w.-]*+[\"'\]]*[ \t]*[:=]|AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}"
@@ -64,6 +70,12 @@ def literal_score(value: str) -> float:
     return min(3.0, entropy / 2 + (classes - 1) / 2) if classes > 1 or entropy > 3.5 else 0.0
 
 
+def is_setting(text: str, match: re.Match) -> bool:
+    """Whether an unquoted value is a literal: its line is a setting and nothing else, and it is more than a name."""
+    return bool(not PLAIN_NAME.fullmatch(match["bare"]) and LINE_END.match(text, match.end())
+                and LINE_START.fullmatch(text, text.rfind("\n", 0, match.start()) + 1, match.start()))
+
+
 def secret_literals(text: str, min_score: float = 4.5) -> list[tuple[int, int]]:
     """Spans of literals whose value, together with a name they reach, scores enough."""
     literals: dict[str, list[tuple[int, int]]] = {}
@@ -73,6 +85,8 @@ def secret_literals(text: str, min_score: float = 4.5) -> list[tuple[int, int]]:
         kind = next(k for k in ("double", "single", "bare") if m[k] is not None)
         if kind == "bare" and m["bare"] in literals:
             reached = literals[m["bare"]]
+        elif kind == "bare" and not is_setting(text, m):
+            reached = []
         else:
             reached = [m.span(kind)]
         literals[name] = reached
@@ -95,7 +109,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """doc_id, spans (array of kind, start, end) for every row of ``docs`` (doc_id, text).
 
-    A null or empty text has no spans. Repeated rows are scanned alike.
+    A null or empty text has no spans. Repeated rows are scanned alike; an empty table gives no rows.
     """
     hinted = docs.select("doc_id", F.when(F.col("text").rlike(HINT), F.col("text")).alias("text"))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
