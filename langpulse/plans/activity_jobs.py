@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langpulse.functions.json_fields import encode_json
+from langpulse.functions.json_fields import encode_json, object_field, parse_object
 from langpulse.functions.tags import explode_tags
 from langpulse.operators import activity as A
 from langpulse.operators import geo
@@ -81,8 +81,8 @@ def parse_activity(messages: DataFrame, value_col: str = "value") -> DataFrame:
     Keys match exactly. A mistyped or out-of-range field is NULL on its own;
     a message that is not a JSON object gives a row of NULLs but is kept.
     """
-    return messages.select(F.from_json(F.col(value_col).cast("string"), ACTIVITY_SCHEMA).alias("a")).select(
-        *[F.col(f"a.{c}").alias(c) for c in ACTIVITY_COLUMNS]
+    return messages.select(parse_object(F.col(value_col).cast("string"), ACTIVITY_SCHEMA).alias("a")).select(
+        *[object_field(F.col("a"), field) for field in ACTIVITY_SCHEMA]
     )
 
 

@@ -8,13 +8,21 @@ from pyspark.sql import types as T
 
 from langpulse.functions.names import holds_name, name_key, name_pieces
 from langpulse.functions.tags import distinct_tags
+from langpulse.operators.forecast import forecast_year, month_number
 from langpulse.plans.profile_jobs import flatten_repos
 from langpulse.session import materialize
 from langpulse.sources.tables import read_table
 from langpulse.sources.xml_dump import rows_of, scan_lines
 
-TITLE_FIELDS = [("Id", T.LongType()), ("PostTypeId", T.LongType()), ("CreationDate", T.StringType()), ("Title", T.StringType()),
-                ("Tags", T.StringType())]
+QUESTION_FIELDS = [("Id", T.LongType()), ("PostTypeId", T.LongType()), ("CreationDate", T.StringType()), ("Title", T.StringType()),
+                   ("Tags", T.StringType())]
+
+
+def dated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and q (CreationDate, Title, Tags) of the dump's questions with a date, each Id once by its last line."""
+    posts = rows_of(scan_lines(read_table(spark, tables_dir, "post_xml"), QUESTION_FIELDS, "posts"), QUESTION_FIELDS)
+    latest = posts.filter(F.col("PostTypeId") == 1).groupBy("Id").agg(F.max_by(F.struct("CreationDate", "Title", "Tags"), "line_id").alias("q"))
+    return latest.filter("q.CreationDate is not null")
 
 
 def language_mentions(questions: DataFrame, languages: DataFrame) -> DataFrame:
@@ -43,10 +51,19 @@ def title_language_mentions_by_year(spark: SparkSession, tables_dir: str) -> Dat
     Languages are those of the repositories in the profile dump. A question
     counts once, by its last line in the dump.
     """
-    posts = rows_of(scan_lines(read_table(spark, tables_dir, "post_xml"), TITLE_FIELDS, "posts"), TITLE_FIELDS)
-    latest = posts.filter(F.col("PostTypeId") == 1).groupBy("Id").agg(F.max_by(F.struct("CreationDate", "Title", "Tags"), "line_id").alias("q"))
-    questions = latest.filter("q.CreationDate is not null").select(
+    questions = dated_questions(spark, tables_dir).select(
         "Id", F.substring("q.CreationDate", 1, 4).alias("year"), F.lower("q.Title").alias("title"),
         distinct_tags(F.lower("q.Tags")).alias("tags"))
     languages = flatten_repos(spark, tables_dir).select(F.lower("language").alias("language")).filter("language != ''").distinct()
     return language_mentions(materialize(questions, "question-titles"), materialize(languages, "language-names"))
+
+
+def tag_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's monthly questions in the dump's last year and the next, beside forecasts made before each year.
+
+    Questions whose date is in no calendar month are left out.
+    """
+    month = month_number(F.substring("q.CreationDate", 1, 7))
+    asked = dated_questions(spark, tables_dir).select(month.alias("month"), F.explode(distinct_tags(F.col("q.Tags"))).alias("Tag"))
+    counts = asked.filter("month is not null").groupBy("Tag", "month").agg(F.count("*").alias("n"))
+    return forecast_year(counts, "Tag")

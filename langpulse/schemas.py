@@ -157,16 +157,6 @@ PROFILE_SCHEMA = T.StructType(
 )
 PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields]
 
-# One HTTP log event as the relay receives it.
-LOG_EVENT_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
-            T.StructField("body", T.StringType()),
-        ]
-    )
-)
-
 
 def export_name(field: str) -> str:
     """CSV header name of a profile field: CamelCase, 'id' written 'ID'.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from langpulse.functions.json_fields import json_object_map
+from langpulse.functions.json_fields import TEXT_MAP, one_json_value
 from langpulse.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
 _SCHEMA_WITH_CORRUPT = T.StructType(PROFILE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
@@ -24,7 +24,7 @@ def parse_profiles(lines: DataFrame, line_no: str = "line_no", line: str = "line
         F.from_json(F.col(line), _SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}).alias("p"),
     )
     # The parser stops after the first object, so a line must also end with one.
-    whole = json_object_map(F.col("line")).isNotNull()
+    whole = one_json_value(F.col("line"), TEXT_MAP).isNotNull()
     readable = F.when(F.col("p").isNull(), False).otherwise(whole)
     # One-row generator: filters on readable run after the single parse.
     return parsed.select(F.inline(F.array(F.struct("line_no", "line", "p", readable.alias("readable")))))
