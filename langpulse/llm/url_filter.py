@@ -35,9 +35,9 @@ PATH_RULES = (
 #: Words that name a site of gambling, adult content, drug sales, advertising or bait, if they are a part of
 #: a host name on their own, between dots, hyphens, underscores or digits.
 SITE_WORDS = (
-    "ad", "ads", "adserver", "adservice", "advert", "adverts", "advertising", "banners?", "clickbait", "doubleclick",
+    "ads", "adserver", "adservice", "advert", "adverts", "advertising", "banners?", "clickbait", "doubleclick",
     "popups?", "popunder", "trackers?", "spam", "spammers?", "malware", "phishing", "warez", "bets?", "betting",
-    "bingo", "gambling", "jackpots?", "lottery", "lotto", "roulette", "slots?", "adults?", "camgirls?", "erotica?",
+    "bingo", "gambling", "jackpots?", "lottery", "lotto", "roulette", "slots?", "adults?(?![-_]?(?:education|learning|literacy|care))", "camgirls?", "erotica?",
     "escorts?", "hentai", "nude", "nudes", "sex", "sexy", "xxx", "pills?", "cialis", "levitra", "payday",
 )
 #: Words that say so anywhere in a name.
@@ -120,11 +120,11 @@ def sites_to_block(pages: DataFrame) -> list[str]:
     """Sites among the hosts of ``pages`` (url) whose names hold one of ``SITE_WORDS`` or ``SITE_STEMS``.
 
     A site starts at the part of the host that holds the word, so that its other hosts are covered too:
-    ``m.best-casino.com`` gives ``best-casino.com``.
+    ``m.best-casino.com`` gives ``best-casino.com``. A top-level domain is never a site.
     """
     word = rf"(?:[^.]*[-_0-9])?(?:{'|'.join(SITE_WORDS)})(?:[-_0-9][^.]*)?"
     stem = rf"[^.]*(?:{'|'.join(SITE_STEMS)})[^.]*"
-    site = F.regexp_extract(host_of_url(), rf"(?:^|\.)((?:{word}|{stem})(?:\..*)?)$", 1)
+    site = F.regexp_extract(host_of_url(), rf"(?:^|\.)((?:{word}|{stem})\..+)$", 1)
     return [r["site"] for r in pages.select(site.alias("site")).filter("site != ''").distinct().toLocalIterator()]
 
 
