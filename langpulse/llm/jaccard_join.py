@@ -12,9 +12,16 @@ in alike, so the set that stops earlier in the ranking still finds one. Small
 sets that may differ in one element only are indexed whole, with each of their
 one-deletion neighbours.
 
-Documents that share keys, directly or in a chain, form a block. The distinct
-sets of a block are compared exactly, in one task or, for a large block, in
-one task per pair of its parts, and each task returns only enough links to
+A phrase that unlike texts share may give them a common key, too. In a large
+corpus chains of such keys would lead from nearly every document to every
+other, so the sets of a key are first compared by sketches: one parity bit for
+all elements of the same hash. Each element in which two sets differ flips one
+bit, so sketches never differ in more bits than the sets in elements, and only
+pairs that can't be similar are left out.
+
+Documents that the other pairs connect, directly or in a chain, form a block. The
+distinct sets of a block are compared exactly, in one task or, for a large block,
+in one task per pair of its parts, and each task returns only enough links to
 hold its groups together. So no pair is lost, and none is written out.
 """
 
@@ -43,6 +50,8 @@ RARE = 1e-6
 MOST_SEGMENTS = 40
 #: Elements and documents in a part of a block.
 PART_ELEMENTS, PART_DOCS = 400_000, 1500
+#: Sets with common keys of which more than this stay in one block, without a look at their sketches.
+MOST_SKETCHES = 30_000
 
 
 @dataclass(frozen=True)
@@ -135,18 +144,74 @@ def find_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.filter(F.col("doc_id").isNotNull()).mapInArrow(run, "key long, doc_id long")
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """Parity bits of a set of hashes, at least one for each element; their number is a power of two."""
+    bits = 1 << max(6, (len(values) - 1).bit_length())
+    held = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles and a 128-bit digest (a, b) of each document's set."""
+    """doc_id, n_shingles, a 128-bit digest (a, b) and the sketch of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = list(shingle_sets(part.column("text"), size))
             a, b = (np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                     for f in (mix, lambda s: mix(s ^ np.uint64(0x5555555555555555))))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)],
-                ["doc_id", "n_shingles", "a", "b"])
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b),
+                 pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "a", "b", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, a long, b long, sketch binary")
+
+
+def connected_sketches(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set, the number of the first one that it reaches over pairs that may be similar."""
+    width = min(map(len, sketches))
+    # Longer sketches are folded to the shortest one's length, which keeps the parities right.
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+    group, rest = np.full(len(sizes), -1), np.arange(len(sizes))
+    while len(rest):
+        first, ahead, rest = rest[0], [rest[:1]], rest[1:]
+        group[first] = first
+        while ahead and len(rest):
+            near = ahead.pop()
+            some = max(1, 1_000_000 // (len(rest) * bits.shape[1]))
+            if len(near) > some:
+                ahead.append(near[some:])
+                near = near[:some]
+            differing = np.bitwise_count(bits[near, None] ^ bits[rest]).sum(axis=2, dtype=np.int64)
+            differing = np.maximum(differing, np.abs(sizes[near, None] - sizes[rest]))
+            reached = ((100 + percent) * differing <= (100 - percent) * (sizes[near, None] + sizes[rest])).any(axis=0)
+            if reached.any():
+                group[rest[reached]] = first
+                ahead.append(rest[reached])
+                rest = rest[~reached]
+    return group
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, a long, b long")
+
+def possible_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """src, dst: digests ``a`` of different sets, linked so that all similar ones are connected."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                a, sizes, sketches = members.values.flatten()
+                a = a.to_numpy()
+                group = connected_sketches(sizes.to_numpy(), sketches.to_pylist(), percent) if len(a) <= MOST_SKETCHES else np.zeros(len(a), int)
+                linked = group != np.arange(len(a))
+                yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(a[group[linked]])], ["src", "dst"])
+
+    # Similar sets have many keys in common. Keys whose documents agree in these four make one group.
+    ends = [end(c).over(Window.partitionBy("key")) for c in (F.col("doc_id"), F.xxhash64("doc_id")) for end in (F.min, F.max)]
+    groups = find_keys(docs, size, percent).select("doc_id", *[e.alias(f"end{i}") for i, e in enumerate(ends)]).filter(
+        "end0 != end1").select(F.xxhash64("end0", "end1", "end2", "end3").alias("group"), "doc_id").distinct()
+    members = materialize(groups.join(sets.filter("n_shingles > 0").select("doc_id", "a"), "doc_id").select("group", "a").distinct(),
+                          "similar-candidates")
+    several = members.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
+    sketches = sets.filter("n_shingles > 0").groupBy("a").agg(F.first(F.struct("a", "n_shingles", "sketch")).alias("member"))
+    return members.join(several, "group").join(sketches, "a").groupBy("group").agg(
+        F.collect_list("member").alias("members")).select("members").mapInArrow(run, "src long, dst long").distinct()
 
 
 def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -211,26 +276,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     no component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    first = F.min("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    chained = find_keys(docs, size, percent).select("doc_id", first.alias("hub")).filter("doc_id != hub").distinct()
-    chains = materialize(chained.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")), "similar-chains")
-    blocks = component_labels(materialize(endpoints(chains), "similar-members"), chains)
     sets = materialize(describe_sets(docs, size), "similar-sets")
+    chains = materialize(possible_links(docs, sets, size, percent), "similar-chains")
+    blocks = component_labels(materialize(endpoints(chains), "similar-members"), chains)
 
-    members = sets.filter("n_shingles > 0").join(blocks.withColumnRenamed("id", "doc_id"), "doc_id")
-    copies = members.groupBy("component", "a", "b").agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n"))
-    copies = materialize(copies, "similar-distinct")
+    filled = sets.filter("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "a", "b")
+    copies = materialize(filled.groupBy("a", "b").agg(
+        F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"), F.max("n_shingles").alias("n")), "similar-distinct")
+    members = materialize(copies.join(blocks.toDF("a", "component"), "a").select("component", "rep", "n"), "similar-blocks")
     parts = F.ceil(F.greatest(F.sum("n") / PART_ELEMENTS, F.count("*") / PART_DOCS)).cast("int")
-    wide = copies.groupBy("component").agg(parts.alias("parts"), F.count("*").alias("n_sets")).filter("n_sets > 1")
+    wide = members.groupBy("component").agg(parts.alias("parts"))
     own = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
-    placed = copies.join(wide, "component").select(
+    placed = members.join(wide, "component").select(
         F.col("component").alias("block"), F.col("rep").alias("doc_id"), own.alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).distinct()
     placed = placed.select("block", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     # Texts are shuffled at every size; broadcasting the ids would only do for small corpora.
     links = compare_blocks(docs.hint("merge").join(placed, "doc_id"), size, percent)
 
-    same = members.join(copies, ["component", "a", "b"]).filter("doc_id != rep").select(
+    same = filled.join(copies.filter("last != rep"), ["a", "b"]).filter("doc_id != rep").select(
         F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
     links = materialize(links.unionByName(same), "similar-links")
     groups = component_labels(materialize(endpoints(links), "similar-linked"), links)
