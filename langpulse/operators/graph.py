@@ -102,26 +102,22 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tol:
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
     rounds = RoundTables(vertices.sparkSession, "pagerank-rounds")
-    out_degree = links.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = materialize(
-        links.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "pagerank-links"
-    )
-    sinks = materialize(vertices.join(out_degree, vertices.id == out_degree.src, "left_anti").select("id"),
-                        "pagerank-sinks")
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank"))
+    # The joins shuffle at every size: a broadcast would send a table through the driver in each of the many rounds.
+    targets = links.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
+    ranks = materialize(vertices.select("id").join(targets.hint("merge"), "id", "left").withColumn("rank", F.lit(1.0 / n)),
+                        "pagerank-start")
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        flow = weighted.join(ranks, weighted.src == ranks.id).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("inflow")
-        )
-        sink_mass = ranks.join(sinks, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = rounds.store(ranks.join(flow, "id", "left").select(
-            "id",
+        flow = ranks.select(F.explode("targets").alias("id"), (F.col("rank") / F.size("targets")).alias("share")).groupBy("id").agg(
+            F.sum("share").alias("inflow"))
+        sink_mass = ranks.filter("targets is null").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        new = rounds.store(ranks.join(flow.hint("merge"), "id", "left").select(
+            "id", "targets",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + sink_mass / F.lit(n))).alias("rank"),
             F.col("rank").alias("old"),
         ))
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.select("id", "rank")
+        ranks = new.drop("old")
         if delta is None or delta <= tol:
-            return ranks
+            return ranks.select("id", "rank")
     raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")

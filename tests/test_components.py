@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from langpulse.operators.graph import component_labels
+from langpulse.operators.graph import component_labels, pagerank
+from langpulse.session import RoundTables
 
 RANDOM = random.Random(1)
 CASES = {
@@ -38,3 +39,14 @@ def test_component_labels(spark, case):
     found = component_labels(spark.range(n), spark.createDataFrame(links, "src long, dst long")).collect()
     assert len(found) == n
     assert {r["id"]: r["component"] for r in found} == smallest_reached(n, links)
+
+
+def test_rank_rounds_send_no_table_through_the_driver(spark, monkeypatch, capsys):
+    store = RoundTables.store
+    monkeypatch.setattr(RoundTables, "store", lambda self, df: df.explain() or store(self, df))
+    vertices = spark.createDataFrame([(i,) for i in range(4)], "id long")
+    links = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3)], "src long, dst long")
+    ranks = {r.id: r.rank for r in pagerank(vertices, links, tol=1e-3).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks[0] == ranks[3]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
