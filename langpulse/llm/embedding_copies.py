@@ -12,8 +12,12 @@ lists would write out all pairs of a large group of copies. Instead, the
 search is repeated among every eighth of the vectors with full lists, which
 makes each list reach eight times as far, until none is full. Vectors with
 full lists are counted against their whole group, block by block, and only
-the counts leave the tasks. All links are decided on the full vectors in
-double precision.
+the counts leave the tasks.
+
+Two groups may touch in a few vectors whose lists hold nothing but their own
+group. So vectors with full lists are also gathered in balls, and balls of
+different groups that are not too far apart for a link are compared vector by
+vector. All links are decided on the full vectors in double precision.
 """
 
 from __future__ import annotations
@@ -224,6 +228,84 @@ def exact_links(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFra
     return pairs.select("src", "dst", "size", "u", "v").mapInArrow(run, "src long, dst long")
 
 
+def in_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """The rows once for each pair (i, j) of the ``parts`` that a hash of their key deals them into; ``own`` is theirs."""
+    rows = rows.withColumn("own", F.pmod(F.xxhash64(key), F.col("parts")).cast("int")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return rows.withColumn("i", F.least("own", "with")).withColumn("j", F.greatest("own", "with")).drop("parts", "with")
+
+
+def gather_balls(members: DataFrame, threshold: float) -> DataFrame:
+    """Balls that hold all ``members``: component, ball, size, centre, reach (an angle) and their nodes.
+
+    Each ball is made of the vectors near to one that no other ball holds yet.
+    """
+    parts = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCKS[1]).cast("int").alias("parts"))
+    placed = members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = units(table.column("embedding").combine_chunks(), table.column("size")[0].as_py())
+        node, left, found = table.column("node").to_numpy(), np.arange(len(rows)), []
+        while len(left):
+            near = rows[left] @ rows[left[0]] >= threshold
+            near[0] = True
+            inside, left = left[near], left[~near]
+            centre = rows[inside].sum(axis=0)
+            centre /= np.linalg.norm(centre)
+            found.append((node[inside[0]], centre, np.arccos(np.clip(rows[inside] @ centre, -1, 1)).max(), node[inside]))
+        ball, centre, reach, nodes = (list(x) for x in zip(*found, strict=True))
+        same = table.select(["component", "size"]).slice(0, 1).take([0] * len(found))
+        return pa.table({"component": same.column(0), "ball": ball, "size": same.column(1), "centre": centre, "reach": reach, "nodes": nodes})
+
+    return placed.select("component", "part", "node", "size", "embedding").groupBy("component", "part").applyInArrow(
+        run, "component long, ball long, size int, centre array<double>, reach double, nodes array<long>")
+
+
+def close_balls(balls: DataFrame, threshold: float) -> DataFrame:
+    """one, other: balls of different components that are near enough for a link between their vectors."""
+    parts = balls.groupBy("size").agg(F.ceil(F.count("*") / BLOCKS[1]).cast("int").alias("parts"))
+    widest = np.arccos(threshold) + 1e-6
+
+    def run(table: pa.Table) -> pa.Table:
+        centre = units(table.column("centre").combine_chunks(), table.column("size")[0].as_py())
+        own, ball, component, reach = (table.column(c).to_numpy() for c in ("own", "ball", "component", "reach"))
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        first, second, found = np.flatnonzero(own == i), np.flatnonzero(own == j), []
+        for start in range(0, len(first), 512):
+            at = first[start:start + 512]
+            angle = np.arccos(np.clip(centre[at] @ centre[second].T, -1, 1))
+            near = (angle <= reach[at, None] + reach[second] + widest) & (component[at, None] != component[second])
+            if i == j:
+                near &= ball[at, None] < ball[second]
+            a, b = np.nonzero(near)
+            found.append((ball[at[a]], ball[second[b]]))
+        return pa.table({name: np.concatenate([f[k] for f in found] or [ball[:0]]) for k, name in enumerate(("one", "other"))})
+
+    placed = in_pairs(balls.drop("nodes").join(parts, "size"), "ball")
+    return placed.groupBy("size", "i", "j").applyInArrow(run, "one long, other long")
+
+
+def links_between_components(members: DataFrame, threshold: float) -> DataFrame:
+    """src, dst: for all components with a link between their ``members``, at least one such link."""
+    balls = materialize(gather_balls(members, threshold), "embedding-balls")
+    pairs = materialize(close_balls(balls, threshold), "embedding-close-balls")
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = units(table.column("embedding").combine_chunks(), table.column("size")[0].as_py())
+        node, inside = table.column("node").to_numpy(), table.column("ball").to_numpy() == table.column("one").to_numpy()
+        first, second = np.flatnonzero(inside), np.flatnonzero(~inside)
+        for start in range(0, len(first), 512):
+            a, b = np.nonzero(rows[first[start:start + 512]] @ rows[second].T >= threshold)
+            if len(a):
+                return pa.table({"src": node[first[start + a[:1]]], "dst": node[second[b[:1]]]})
+        return pa.table({"src": node[:0], "dst": node[:0]})
+
+    sides = pairs.withColumn("ball", F.explode(F.array("one", "other")))
+    placed = sides.join(balls.select("ball", F.explode("nodes").alias("node")), "ball").join(
+        members.select("node", "size", "embedding"), "node")
+    return placed.groupBy("one", "other").applyInArrow(run, "src long, dst long")
+
+
 def count_in_components(members: DataFrame, threshold: float) -> DataFrame:
     """node, n: how many rows the ``members`` (component, node, size, copies, embedding) link with in their component.
 
@@ -232,11 +314,7 @@ def count_in_components(members: DataFrame, threshold: float) -> DataFrame:
     low, high = BLOCKS
     block = F.greatest(F.lit(low), F.least(F.lit(high), F.count("*") / 8))
     wide = members.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
-    placed = members.join(wide, "component").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                           "node", "size", "copies", "embedding")
+    placed = in_pairs(members.join(wide, "component"), "node")
 
     def run(table: pa.Table) -> pa.Table:
         rows = units(table.column("embedding").combine_chunks(), table.column("size")[0].as_py())
@@ -254,6 +332,12 @@ def count_in_components(members: DataFrame, threshold: float) -> DataFrame:
     return placed.groupBy("component", "i", "j").applyInArrow(run, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """node, component: the smallest node that each node of a link reaches."""
+    linked = materialize(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "embedding-linked")
+    return materialize(component_labels(linked, links).toDF("node", "component"), "embedding-components")
+
+
 def near_copies(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``rows`` (vec_id, embedding).
 
@@ -281,10 +365,15 @@ def near_copies(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
                             F.col("vec_id").isNotNull().alias("kept"))
 
     both = links.toDF("node", "other").union(links.select("dst", "src"))
-    groups = materialize(component_labels(materialize(both.select(F.col("node").alias("id")).distinct(), "embedding-linked"),
-                                          links).toDF("node", "component"), "embedding-components")
-    inside = count_in_components(crowded.join(groups, "node").join(nodes, "node").select(
-        "component", "node", "size", "copies", "embedding"), threshold)
+    groups = linked_groups(links)
+    full = crowded.join(nodes, "node").select("node", "size", "copies", "embedding")
+    placed = lambda: materialize(full.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "embedding-members")
+    members = placed()
+    between = materialize(links_between_components(members, threshold), "embedding-between")
+    if not between.isEmpty():
+        groups = linked_groups(materialize(links.union(between), "embedding-all-links"))
+        members = placed()
+    inside = count_in_components(members, threshold)
     one_crowded, other_crowded = (crowded.select(F.col("node").alias(c), F.lit(True).alias(f"{c}_crowded")) for c in ("node", "other"))
     copies = nodes.select("node", "copies")
     listed = both.join(one_crowded, "node", "left").join(other_crowded, "other", "left").filter(

@@ -38,6 +38,19 @@ def test_links_and_groups_match_all_pairs(spark):
     assert len(missed) <= 2, missed
 
 
+def test_large_groups_that_touch_in_one_pair(spark):
+    """The two vectors that link the groups have many nearer ones in their own group."""
+    rng = np.random.default_rng(8)
+    degrees = np.radians([0] * 40 + [8, 32] + [40] * 40 + [180] * 30)
+    vectors = np.stack([np.cos(degrees), np.sin(degrees)] + [np.zeros(len(degrees))] * 6, axis=1)
+    vectors += 0.002 * rng.standard_normal(vectors.shape)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_copies(spark.createDataFrame([(*r, "", "") for r in rows], SCHEMA)).collect()
+    expected = all_pairs(rows)
+    assert expected[81][1] == 0
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
+
+
 def test_vectors_without_a_direction_and_rows_without_an_id(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, [1.0, 0.0]),
