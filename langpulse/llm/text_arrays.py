@@ -18,7 +18,7 @@ import pyarrow as pa
 
 #: Text bytes handled at once. A longer text is handled alone, so memory
 #: follows the longest text and not the size of the batch.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
