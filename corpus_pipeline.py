@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from langpulse.llm.decontaminate import find_benchmark
 from langpulse.llm.jaccard_join import similar_documents
-from langpulse.llm.language_id import SAMPLE_CHARS, UNKNOWN, held_out, language_of, train, training_sample
+from langpulse.llm.language_id import (
+    SAMPLE_CHARS,
+    UNKNOWN,
+    held_out,
+    language_of,
+    learn_from_all,
+    train,
+    training_sample,
+)
 from langpulse.llm.source_mix import label_weights, mix_sources, word_count
 from langpulse.llm.token_store import store_and_index
 from langpulse.session import materialize, run_dir
@@ -37,31 +45,36 @@ def letter_noise(count: int, seed: int = 11) -> list[str]:
     return ["".join(rng.choices(alphabets[k % len(alphabets)], k=SAMPLE_CHARS)) for k in range(count)]
 
 
-def least_scores(spark: SparkSession, language, labelled: list[str]) -> dict[int, float]:
+def least_scores(language, docs: DataFrame) -> dict[int, float]:
     """For texts from each of ``EXCERPTS`` characters on, the score that they need.
 
-    It lies below that of nearly all excerpts of this length from labelled texts that the network has not learned.
+    It lies below that of nearly all excerpts of this length from the labelled texts of ``docs``, none of which
+    the network should have learned. Scores are counted to four digits, so that no task holds them all.
     """
-    rows = [(n, text[:n]) for text in labelled for n in EXCERPTS]
-    scored = spark.createDataFrame(rows, "size int, text string").select("size", language(F.col("text")).alias("found"))
-    low = scored.filter(F.col("found.lang_pred") != UNKNOWN).groupBy("size").agg(
-        F.percentile("found.score", F.lit(LOW_SHARE)).alias("low"))
+    excerpts = F.array(*[F.struct(F.lit(n).alias("size"), F.substring("text", 1, n).alias("text")) for n in EXCERPTS])
+    scored = docs.filter("lang is not null").select(F.explode(excerpts).alias("part")).select(
+        "part.size", language(F.col("part.text")).alias("found")).filter(F.col("found.lang_pred") != UNKNOWN)
+    counts = scored.groupBy("size", F.round("found.score", 4).alias("score")).count()
+    low = counts.groupBy("size").agg(F.percentile("score", F.lit(LOW_SHARE), F.col("count")).alias("low"))
     return {r["size"]: MARGIN * r["low"] for r in low.collect()}
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages.
 
-    The network also learns letter noise, and texts that it takes for noise go. So do those whose score is
-    lower than labelled texts of their length have. Without labels, only texts without a letter go.
+    The network learns all labelled texts but a third, and letter noise; texts that it takes for noise go. So do
+    those whose score is lower than texts of their length have in that third. Without labels, only texts without a
+    letter go.
     """
-    texts, languages = training_sample(docs.filter(~held_out()))
+    learned = docs.filter(~held_out())
+    texts, languages = training_sample(learned)
     if not texts:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     noise = letter_noise(NOISE_TEXTS)
-    language = language_of(train(texts + noise, languages + [UNKNOWN] * len(noise)))
+    first = train(texts + noise, languages + [UNKNOWN] * len(noise))
+    language = language_of(learn_from_all(first, learned, noise))
     least = F.lit(0.0)
-    for size, score in sorted(least_scores(spark, language, training_sample(docs.filter(held_out()))[0]).items()):
+    for size, score in sorted(least_scores(language, docs.filter(held_out())).items()):
         least = F.when(F.char_length("text") >= size, F.lit(score)).otherwise(least)
     found = docs.withColumn("found_language", language(F.col("text")))
     return found.filter((F.col("found_language.lang_pred") != UNKNOWN) & (F.col("found_language.score") >= least)).select(

@@ -3,13 +3,17 @@
 Two gated recurrent layers read each window of a text from both ends and label
 every byte with language probabilities; a document gets the mean over all its
 letters' bytes. The network is written and trained in numpy, by
-backpropagation through time over a bounded sample of labelled texts, and is a
-few kilobytes when sent to the tasks that label the whole corpus.
+backpropagation through time, and is a few kilobytes when sent to the tasks
+that label the whole corpus. Its first weights come from some labelled texts
+of each language. Then all labelled texts are read in parallel, each task
+learns from the windows that it can't name surely yet, and the mean of what
+the tasks have learned is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +26,15 @@ from langpulse.sources.tables import read_table
 
 UNKNOWN = "und"
 HIDDEN, WINDOW = 8, 64
-#: Labelled texts used for training, per language, and the part of each that is used.
+#: Labelled texts that the first weights come from, per language, and the part of each that is used.
 SAMPLE_TEXTS, SAMPLE_CHARS = 400, 1500
 STEPS, BATCH, RATE = 300, 192, 0.012
+#: Windows whose bytes have this mean probability of their language have nothing more to teach.
+SURE = 0.9
+#: Windows in a step over all texts, those of noise in it, and its rate.
+FULL_BATCH, NOISE_BATCH, FULL_RATE = 768, 192, 0.001
+#: Weights are added up as whole numbers of this size, so that the order of the tasks doesn't matter.
+GRAIN = 2.0**-20
 
 
 @dataclass
@@ -130,6 +140,21 @@ class LanguageNetwork:
         return [self.forward.byte, self.forward.state, self.backward.byte, self.backward.state, self.output]
 
 
+class Descent:
+    """Steps of Adam down the gradients of a network."""
+
+    def __init__(self, net: LanguageNetwork):
+        self.net, self.steps = net, 0
+        self.mean, self.spread = ([np.zeros_like(w) for w in net.weights()] for _ in range(2))
+
+    def step(self, x: np.ndarray, languages: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        for w, g, m, s in zip(self.net.weights(), self.net.step(x, languages), self.mean, self.spread, strict=True):
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            w -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)
+
+
 def train(texts: list[str], languages: list[str], seed: int = 5) -> LanguageNetwork:
     """Fit a network to texts and their languages with Adam, drawing languages equally often."""
     rng = np.random.default_rng(seed)
@@ -140,19 +165,69 @@ def train(texts: list[str], languages: list[str], seed: int = 5) -> LanguageNetw
                           np.zeros((len(names), 2 * HIDDEN + 1), np.float32))
     data = [np.concatenate([np.frombuffer(t.encode() + b"\n", np.uint8) for t, n in zip(texts, languages, strict=True)
                             if n == name] + [np.full(WINDOW, 32, np.uint8)]) for name in names]
-    mean, spread = [np.zeros_like(w) for w in net.weights()], [np.zeros_like(w) for w in net.weights()]
+    descent = Descent(net)
     for step in range(1, STEPS + 1):
         which = rng.integers(0, len(names), BATCH)
         at = [int(rng.integers(0, len(data[k]) - WINDOW + 1)) for k in which]
         x = np.stack([data[k][a:a + WINDOW] for k, a in zip(which, at, strict=True)], axis=1)
-        rate = RATE * min(1.0, 2 - 2 * step / (STEPS + 1))
-        for w, g, m, s in zip(net.weights(), net.step(x, which), mean, spread, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+        descent.step(x, which, RATE * min(1.0, 2 - 2 * step / (STEPS + 1)))
     return net
 
 
+def windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All windows of the texts, some at a time: bytes, which of them are in the text (time x batch), and whose they are."""
+    data, at = text_buffers(texts)
+    n_windows = -(-np.diff(at) // WINDOW)
+    owner = np.repeat(np.arange(len(texts)), n_windows)
+    begins = at[owner] + (np.arange(len(owner)) - (np.cumsum(n_windows) - n_windows)[owner]) * WINDOW
+    for first in range(0, len(owner), 2048):
+        some = slice(first, first + 2048)
+        place = begins[some] + np.arange(WINDOW)[:, None]
+        inside = place < at[owner[some] + 1]
+        yield np.where(inside, data[np.minimum(place, len(data) - 1)], 32).astype(np.uint8), inside, owner[some]
+
+
+def learn_from_all(net: LanguageNetwork, docs: DataFrame, noise: list[str] | None = None) -> LanguageNetwork:
+    """The network after all labelled texts of ``docs`` (text, lang), each read to its end.
+
+    Every task goes on from the given weights. Their mean counts each task by
+    the windows it has read. Texts of ``noise`` are repeated in every step, as
+    the documents don't hold their label.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng, n = deepcopy(net), np.random.default_rng(7), 0
+        descent, hard = Descent(own), []
+        known = np.concatenate([x for x, _, _ in windows(pa.array(noise))], axis=1) if noise else None
+        for part in slices(batches, limit=500_000):
+            label = pa.compute.index_in(part.column("lang"), pa.array(own.languages)).to_numpy()
+            for x, inside, owner in windows(part.column("text")):
+                n += x.shape[1]
+                right = own.label(x)[label[owner], :, np.arange(x.shape[1])].T
+                unsure = np.flatnonzero((right * inside).sum(axis=0) < SURE * inside.sum(axis=0))
+                hard += [(x[:, some], label[owner[some]]) for some in np.array_split(unsure, -(-len(unsure) // FULL_BATCH) or 1)]
+                while sum(len(y) for _, y in hard) >= FULL_BATCH:
+                    x, y = np.concatenate([x for x, _ in hard], axis=1), np.concatenate([y for _, y in hard])
+                    hard = [(x[:, FULL_BATCH:], y[FULL_BATCH:])]
+                    x, y = x[:, :FULL_BATCH], y[:FULL_BATCH]
+                    if noise:
+                        x = np.concatenate([x, known[:, rng.integers(0, known.shape[1], NOISE_BATCH)]], axis=1)
+                        y = np.append(y, np.full(NOISE_BATCH, own.languages.index(UNKNOWN)))
+                    descent.step(x, y, FULL_RATE)
+        weights = np.concatenate([w.ravel() for w in own.weights()])
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.rint(weights / GRAIN).astype(np.int64)])], ["n", "weights"])
+
+    labelled = docs.filter(F.col("lang").isin(net.languages) & F.col("text").rlike(r"\p{L}")).select("text", "lang")
+    learned = labelled.mapInArrow(run, "n long, weights array<long>").filter("n > 0").select("n", F.posexplode("weights"))
+    means = learned.groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("mean")).orderBy("pos").toArrow()
+    found, at = deepcopy(net), 0
+    if means.num_rows:
+        flat = means.column("mean").to_numpy() * GRAIN
+        for w in found.weights():
+            w[:] = flat[at:at + w.size].reshape(w.shape)
+            at += w.size
+    return found
+
+
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
     """About ``per_language`` texts of each language of ``docs`` (doc_id, text, lang), chosen by a hash of doc_id."""
     docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -174,17 +249,9 @@ def language_of(net: LanguageNetwork):
 
     def pooled(texts: pa.Array) -> np.ndarray:
         """The summed probabilities of each text's letters."""
-        data, at = text_buffers(texts)
-        n_windows = -(-np.diff(at) // WINDOW)
-        owner = np.repeat(np.arange(len(texts)), n_windows)
-        begins = at[owner] + (np.arange(len(owner)) - (np.cumsum(n_windows) - n_windows)[owner]) * WINDOW
         total = np.zeros((len(texts), len(net.languages)))
-        for some in np.array_split(np.arange(len(owner)), -(-len(owner) // 2048) or 1):
-            place = begins[some] + np.arange(WINDOW)[:, None]
-            inside = place < at[owner[some] + 1]
-            x = np.where(inside, data[np.minimum(place, len(data) - 1)], 32).astype(np.uint8) if len(some) else place
-            counted = inside & is_letter[x] if len(some) else inside
-            np.add.at(total, owner[some], np.einsum("ltb,tb->bl", net.label(x), counted.astype(np.float32)))
+        for x, inside, owner in windows(texts):
+            np.add.at(total, owner, np.einsum("ltb,tb->bl", net.label(x), (inside & is_letter[x]).astype(np.float32)))
         return total
 
     @F.arrow_udf("lang_pred string, score double")
