@@ -5,9 +5,9 @@ every byte with language probabilities; a document gets the mean over all its
 letters' bytes. The network is written and trained in numpy, by
 backpropagation through time, and is a few kilobytes when sent to the tasks
 that label the whole corpus. Its first weights come from some labelled texts
-of each language. Then all labelled texts are read in parallel, each task
-learns from the windows that it can't name surely yet, and the mean of what
-the tasks have learned is kept.
+of each language. ``learn_from_all`` goes on from there: all labelled texts are
+read in parallel, each task learns from the windows that it can't name surely
+yet, and the mean of what the tasks have learned is kept.
 """
 
 from __future__ import annotations
